@@ -479,9 +479,9 @@ def sales_kpis(ledger: DataFrame, fact: DataFrame, products: DataFrame) -> DataF
     keys = ["product_type_code", "month"]
 
     def attach(left, right):
+        right = right.withColumnRenamed("product_type_code", "__t").withColumnRenamed("month", "__m")
         cond = left["product_type_code"].eqNullSafe(right["__t"]) & (left["month"] == right["__m"])
-        return left.join(right.withColumnRenamed("product_type_code", "__t").withColumnRenamed("month", "__m"),
-                         cond, "left").drop("__t", "__m")
+        return left.join(right, cond, "left").drop("__t", "__m")
 
     out = attach(attach(base, inferred_units), estimated)
 
