@@ -150,18 +150,18 @@ def shrink(n, t, a, p) -> Column:
     p = col_or(p)
     a = a if isinstance(a, Column) else F.lit(float(a))
     return (F.when(p.isNull() | (p == 0), F.lit(None).cast("double"))
-            .otherwise((col_or(n) + a) / (col_or(t) + a / p)))
+            .otherwise(F.try_divide(col_or(n) + a, col_or(t) + a / p)))
 
 
 def gamma_quantile(shape, rate, z: float) -> Column:
     """Wilson-Hilferty approximation of a gamma(shape, rate) quantile at standard-normal z."""
     shape = col_or(shape)
     rate = col_or(rate)
-    ninth = F.lit(1.0) / (F.lit(9.0) * shape)
+    ninth = F.try_divide(F.lit(1.0), F.lit(9.0) * shape)
     inner = F.lit(1.0) - ninth + F.lit(z) * F.sqrt(ninth)
     clipped = F.when(inner < 0, F.lit(0.0)).otherwise(inner)
     return (F.when(rate.isNull() | shape.isNull(), F.lit(None).cast("double"))
-            .otherwise(shape * F.pow(clipped, 3) / rate))
+            .otherwise(F.try_divide(shape * F.pow(clipped, 3), rate)))
 
 
 def null_safe_key(*cols, sep: str = "|") -> Column:

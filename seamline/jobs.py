@@ -580,3 +580,18 @@ def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     observed = {t: ws.raw(t).columns for t in DECLARED_RAW_COLUMNS}
     return shape(analyses.schema_drift(spark, observed, DECLARED_RAW_COLUMNS),
                  "table_name string, column_name string, finding string")
+
+
+# ---------------------------------------------------------------- build
+
+def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every data-quality check: violations, severity, and whether publishing may go ahead."""
+    from seamline.plans.build import quality_gate as gate
+    return shape(gate(_ws(spark, source_dir)),
+                 "check_name string, severity string, violations bigint, passed boolean, gate_open boolean")
+
+
+def nightly_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild every table in dependency order, run the checks and gate the reports."""
+    from seamline.plans.build import nightly_build as build
+    return build(_ws(spark, source_dir))

@@ -97,7 +97,7 @@ def low_fill_rate(df: DataFrame, relation: str, column: str, at_least: float, wh
                   ) -> DataFrame:
     """relation, column_name, fill_rate, at_least when the non-NULL share is below ``at_least``."""
     scope = df if where is None else df.filter(where)
-    rate = scope.agg((F.count(F.col(column)) / F.count(F.lit(1))).cast("double").alias("fill_rate"))
+    rate = scope.agg(F.try_divide(F.count(F.col(column)), F.count(F.lit(1))).cast("double").alias("fill_rate"))
     return rate.filter(F.col("fill_rate") < at_least).select(
         F.lit(relation).alias("relation"), F.lit(column).alias("column_name"), "fill_rate",
         F.lit(float(at_least)).alias("at_least"))

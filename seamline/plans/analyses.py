@@ -117,7 +117,7 @@ def report_gaps(levels: DataFrame) -> DataFrame:
     stats = per_day.agg(F.min("__rows").cast("bigint").alias("min_rows_per_day"),
                         F.median("__rows").cast("double").alias("median_rows_per_day"),
                         F.max("__rows").cast("bigint").alias("max_rows_per_day"))
-    zero = levels.agg((F.count_if(F.col("stock_type").isNull()) / F.count(F.lit(1))).cast("double")
+    zero = levels.agg(F.try_divide(F.count_if(F.col("stock_type").isNull()), F.count(F.lit(1))).cast("double")
                       .alias("zero_row_share"))
     # One row per report day: the ordering window spans a calendar-sized relation.
     prev = F.lag("snapshot_date").over(Window.orderBy("snapshot_date"))

@@ -72,7 +72,7 @@ def type_curve(evidence: DataFrame, days: DataFrame, params: Params = Params())
     covered = (curves.filter(F.col("curve_rate").isNotNull())
                .join(F.broadcast(month_w), "month_start")
                .groupBy("product_type_code").agg(
-                   (F.sum(F.col("__mw") * F.col("curve_rate")) / F.sum("__mw")).alias("type_curve_now"),
+                   safe_div(F.sum(F.col("__mw") * F.col("curve_rate")), F.sum("__mw")).alias("type_curve_now"),
                    F.sum("__mw").alias("__cw"))
                .transform(attach_scalars, total_w)
                .select(F.col("product_type_code").alias("__t"), "type_curve_now",
@@ -92,7 +92,8 @@ def sku_evidence(days: DataFrame, evidence: DataFrame, curve: DataFrame) -> Data
                        & (F.col("date_day") > F.date_sub(s, 90)), F.lit(1))).alias("stockout_days_90"),
     )
     rates = curve.select(F.col("product_type_code").alias("__t"), F.col("month_start").alias("__m"), "curve_rate")
-    ev = evidence.join(rates, evidence["product_type_code"].eqNullSafe(rates["__t"])
+    # Plain equality: a day of a SKU without a product type has no curve under it.
+    ev = evidence.join(rates, (evidence["product_type_code"] == rates["__t"])
                        & (evidence["month_start"] == rates["__m"]), "left")
     w, wly = F.col("w_now"), F.col("w_ly")
 
@@ -149,7 +150,7 @@ def pooled_rates(evidence: DataFrame, products: DataFrame, params: Params = Para
     return out.select(
         "product_type_code", "brand_velocity", "brand_velocity_ly", "brand_kept_share",
         shrink(F.col("__n"), F.col("__t"), a, F.col("brand_velocity")).alias("type_velocity"),
-        ((F.col("__k") + F.lit(k_kept) * F.col("brand_kept_share")) / (F.col("__z") + F.lit(k_kept)))
+        safe_div(F.col("__k") + F.lit(k_kept) * F.col("brand_kept_share"), F.col("__z") + F.lit(k_kept))
         .alias("type_kept_share"),
     )
 
@@ -179,8 +180,8 @@ def size_index(evidence: DataFrame, products: DataFrame, params: Params = Params
                        .isNotNull())
     pairs = others.join(m, others["model_colour_code"] == m["__mcc"]).filter((F.col("t_eff") + F.col("__tm")) != 0)
     ratios = pairs.groupBy("size").agg(
-        ((F.sum(F.col("n_eff") * F.col("__tm") / (F.col("t_eff") + F.col("__tm"))) + k)
-         / (F.sum(F.col("__nm") * F.col("t_eff") / (F.col("t_eff") + F.col("__tm"))) + k)).alias("__ratio"))
+        safe_div(F.sum(F.col("n_eff") * F.col("__tm") / (F.col("t_eff") + F.col("__tm"))) + k,
+                 F.sum(F.col("__nm") * F.col("t_eff") / (F.col("t_eff") + F.col("__tm"))) + k).alias("__ratio"))
     dim = products.select("sku", "product_type_code", "size").join(evidence.select("sku", "t_eff"), "sku", "left")
     with_ratio = dim.join(ratios.withColumnRenamed("size", "__size"),
                           dim["size"] == F.col("__size"), "left")
@@ -203,7 +204,7 @@ def shrunk_velocity(evidence: DataFrame, pooled: DataFrame, brand: DataFrame, si
     types = products.select("sku", "product_type_code")
     tv = pooled.select(F.col("product_type_code").alias("__t"), F.col("type_velocity").alias("__tv"))
     x = (evidence.select("sku", "t_eff", "n_eff").join(types, "sku", "left")
-         .join(tv, F.col("product_type_code").eqNullSafe(F.col("__t")), "left")
+         .join(tv, F.col("product_type_code") == F.col("__t"), "left")
          .transform(attach_scalars, brand.select("brand_velocity"))
          .join(sizes.select("sku", F.col("size_index").alias("__si")), "sku", "left"))
     prior_ok = F.col("velocity_prior").isNotNull() & (F.col("velocity_prior") != 0)
@@ -217,10 +218,10 @@ def shrunk_velocity(evidence: DataFrame, pooled: DataFrame, brand: DataFrame, si
     n, t, p = F.col("n_eff"), F.col("t_eff"), F.col("velocity_prior")
     return x.select(
         "sku", "type_velocity", "size_index", "velocity_prior",
-        guarded((n + a) / (t + F.lit(a) / p)).alias("velocity_recent"),
+        guarded(safe_div(n + a, t + F.lit(a) / p)).alias("velocity_recent"),
         guarded(F.lit(a) + n).alias("post_shape"),
         guarded(F.lit(a) / p + t).alias("post_rate"),
-        guarded(t / (F.lit(a) / p + t)).alias("velocity_recent_own_share"),
+        guarded(safe_div(t, F.lit(a) / p + t)).alias("velocity_recent_own_share"),
         F.when(n >= params.velocity_min_units, "own").when(n >= 3, "blended").otherwise("prior")
         .alias("velocity_recent_basis"),
     )
@@ -246,12 +247,12 @@ def season_index(evidence: DataFrame, products: DataFrame, pooled: DataFrame, br
                     F.sum("n_eff_ly").alias("__nly"), F.sum("t_eff_ly").alias("__tly")))
     coverage = curve.groupBy("product_type_code").agg(F.max("type_curve_now_coverage").alias("__cov")) \
         .withColumnRenamed("product_type_code", "__t")
-    x = (per_type.join(coverage, per_type["product_type_code"].eqNullSafe(coverage["__t"]), "left")
+    x = (per_type.join(coverage, per_type["product_type_code"] == coverage["__t"], "left")
          .transform(attach_scalars, brand.select("brand_velocity_ly")))
     expected = F.col("__sd") * shrink(F.col("__nly"), F.col("__tly"), a, F.col("brand_velocity_ly"))
     gate = (F.col("__tly") >= params.season_min_weighted_days) & \
         (F.coalesce(F.col("__cov"), F.lit(0.0)) >= params.season_min_coverage)
-    raw = F.when(gate, (F.col("__su") + k) / (expected + k))
+    raw = F.when(gate, safe_div(F.col("__su") + k, expected + k))
     x = x.withColumn("type_season_index_raw", raw)
     r = F.col("type_season_index_raw")
     return x.select(
@@ -274,8 +275,8 @@ def arrival_velocity(evidence: DataFrame, velocity: DataFrame, curve: DataFrame,
     x = (evidence.select("sku", "n_eff", "e_eff", "season_units_ordered", "season_in_stock_days")
          .join(products.select("sku", "product_type_code"), "sku", "left")
          .join(velocity.select("sku", "type_velocity", "size_index", "velocity_recent"), "sku", "left")
-         .join(now, F.col("product_type_code").eqNullSafe(F.col("__t")), "left")
-         .join(si, F.col("product_type_code").eqNullSafe(F.col("__st")), "left"))
+         .join(now, F.col("product_type_code") == F.col("__t"), "left")
+         .join(si, F.col("product_type_code") == F.col("__st"), "left"))
     n, e = F.col("n_eff"), F.col("e_eff")
     strength = F.when((n > 0) & (e == 0), F.lit(None).cast("double")).otherwise(
         shrink(n, e, a, F.col("size_index")))
@@ -290,8 +291,8 @@ def arrival_velocity(evidence: DataFrame, velocity: DataFrame, curve: DataFrame,
     su, sd = F.col("season_units_ordered").cast("double"), F.col("season_in_stock_days").cast("double")
     return x.select(
         "sku", "velocity_strength", "type_curve_now", "velocity_now", "type_season_index",
-        F.when(ok, (su + a_s) / (sd + F.lit(a_s) / p)).alias("velocity_restock"),
-        F.when(ok, sd / (sd + F.lit(a_s) / p)).alias("velocity_restock_own_share"),
+        F.when(ok, safe_div(su + a_s, sd + F.lit(a_s) / p)).alias("velocity_restock"),
+        F.when(ok, safe_div(sd, sd + F.lit(a_s) / p)).alias("velocity_restock_own_share"),
         F.when(F.col("season_units_ordered") >= 10, "own_season")
         .when(F.col("season_units_ordered") >= 3, "blended").otherwise("recent_x_season")
         .alias("velocity_restock_basis"),
@@ -305,11 +306,11 @@ def kept_share(evidence: DataFrame, pooled: DataFrame, brand: DataFrame, product
     tk = pooled.select(F.col("product_type_code").alias("__t"), F.col("type_kept_share").alias("__tk"))
     x = (evidence.select("sku", "kept_eff", "resolved_eff")
          .join(products.select("sku", "product_type_code"), "sku", "left")
-         .join(tk, F.col("product_type_code").eqNullSafe(F.col("__t")), "left")
+         .join(tk, F.col("product_type_code") == F.col("__t"), "left")
          .transform(attach_scalars, brand.select("brand_kept_share")))
     x = x.withColumn("kept_prior", F.coalesce(F.col("__tk"), F.col("brand_kept_share")))
     return x.select("sku", "kept_prior",
-                    ((F.col("kept_eff") + F.lit(k) * F.col("kept_prior")) / (F.col("resolved_eff") + F.lit(k)))
+                    safe_div(F.col("kept_eff") + F.lit(k) * F.col("kept_prior"), F.col("resolved_eff") + F.lit(k))
                     .alias("kept_share"))
 
 

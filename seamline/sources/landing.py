@@ -27,9 +27,8 @@ import datetime as dt
 import io
 import json
 import re
-import uuid
-
 import sys
+import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
