@@ -312,49 +312,52 @@ def demand_buckets(fact: DataFrame) -> DataFrame:
 def kept_instead_labels(fact: DataFrame, products: DataFrame) -> DataFrame:
     """For refused lines of partly kept orders, what the buyer kept from the same order.
 
-    Instead of pairing every refused line with every received line of its
-    order, the received lines are counted per (order, model), (order, model,
-    size), (order, model, size, colour) and (order, sku); each label is then a
-    difference of two counts looked up by equi-join. The work is linear in the
-    number of lines however large an order is.
+    Kept evidence is a received line: delivered, with units kept, not a test
+    order. Labels in priority order: the same model in another size, the same
+    model and size as another SKU (another colour), the line's own SKU, else
+    another item; a kept SKU whose code does not parse has no model and can
+    only be another item.
+
+    Instead of pairing every refused line with every kept line of its order,
+    kept lines are counted per (order, model), (order, model, size) and
+    (order, sku); each label is then a difference of two counts looked up by
+    equi-join, so the work stays linear in the number of lines however large
+    an order is.
     """
-    attrs = products.select("sku", "model_code", "size", "colour_code")
-    lines = fact.select("order_id", "line_index", "sku", "units_rejected", "units_delivered",
-                        "is_order_partly_kept").join(attrs, "sku", "left")
-    received = lines.filter(F.col("units_delivered") > 0)
-    n_received = received.groupBy("order_id").agg(F.count(F.lit(1)).alias("__n_received"))
-    modelled = received.filter(F.col("model_code").isNotNull())
+    attrs = products.select("sku", "model_code", "size")
+    lines = fact.select("order_id", "line_index", "sku", "units_rejected", "units_delivered", "delivered_date",
+                        "is_test_order", "is_order_partly_kept").join(attrs, "sku", "left")
+    kept = lines.filter(F.col("delivered_date").isNotNull() & (F.col("units_delivered") > 0) & not_test())
+    n_kept = kept.groupBy("order_id").agg(F.count(F.lit(1)).alias("__n_kept"))
+    modelled = kept.filter(F.col("model_code").isNotNull())
     n_model = modelled.groupBy("order_id", "model_code").agg(F.count(F.lit(1)).alias("__n_model"))
     n_size = modelled.groupBy("order_id", "model_code", "size").agg(F.count(F.lit(1)).alias("__n_size"))
-    n_colour = modelled.groupBy("order_id", "model_code", "size", "colour_code").agg(
-        F.count(F.lit(1)).alias("__n_colour"))
-    n_sku = received.groupBy("order_id", "sku").agg(F.count(F.lit(1)).alias("__n_sku"))
-
-    refused = lines.filter(F.col("units_rejected") > 0)
+    n_sku = kept.groupBy("order_id", "sku").agg(F.count(F.lit(1)).alias("__n_sku"))
 
     def lookup(df, counts, keys):
-        cond = None
         renamed = counts
         for k in keys:
             renamed = renamed.withColumnRenamed(k, "__k_" + k)
+        cond = None
         for k in keys:
             c = df[k].eqNullSafe(renamed["__k_" + k])
             cond = c if cond is None else cond & c
-        out = df.join(renamed, cond, "left")
-        return out.drop(*["__k_" + k for k in keys])
+        return df.join(renamed, cond, "left").drop(*["__k_" + k for k in keys])
 
-    x = refused.join(n_received, "order_id", "left")
+    refused = lines.filter(F.col("units_rejected") > 0)
+    x = refused.join(n_kept, "order_id", "left")
     x = lookup(x, n_model, ["order_id", "model_code"])
     x = lookup(x, n_size, ["order_id", "model_code", "size"])
-    x = lookup(x, n_colour, ["order_id", "model_code", "size", "colour_code"])
     x = lookup(x, n_sku, ["order_id", "sku"])
+
+    def n(c):
+        return F.coalesce(F.col(c), F.lit(0))
+
     has_model = F.col("model_code").isNotNull()
-    other_size = has_model & (F.coalesce(F.col("__n_model"), F.lit(0)) - F.coalesce(F.col("__n_size"), F.lit(0)) > 0)
-    other_colour = has_model & (F.coalesce(F.col("__n_size"), F.lit(0))
-                                - F.coalesce(F.col("__n_colour"), F.lit(0)) > 0)
-    same_sku = F.coalesce(F.col("__n_sku"), F.lit(0)) > 0
-    eligible = F.coalesce(F.col("is_order_partly_kept"), F.lit(False)) & (F.coalesce(F.col("__n_received"),
-                                                                                     F.lit(0)) > 0)
+    other_size = has_model & ((n("__n_model") - n("__n_size")) > 0)
+    other_colour = has_model & ((n("__n_size") - n("__n_sku")) > 0)
+    same_sku = n("__n_sku") > 0
+    eligible = F.coalesce(F.col("is_order_partly_kept"), F.lit(False)) & (n("__n_kept") > 0)
     label = (F.when(~eligible, F.lit(None).cast("string")).when(other_size, "other_size")
              .when(other_colour, "other_colour").when(same_sku, "same_sku").otherwise("other_item"))
     return x.select("order_id", "line_index", "sku", label.alias("kept_instead"))

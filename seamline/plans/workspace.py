@@ -16,7 +16,6 @@ import datetime as dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from seamline.config import Params
 from seamline.plans import demand, dimensions, economics, inventory, staging
@@ -42,6 +41,12 @@ def workspace(spark: SparkSession, source_dir: str, params: Params | None = None
         return ws
 
 
+def reset_workspaces() -> None:
+    """Forget every workspace, so the next job rebuilds its inputs from the raw tables."""
+    with _lock:
+        _workspaces.clear()
+
+
 def memo(fn):
     name = fn.__name__
 
@@ -364,6 +369,3 @@ class Workspace:
     def stock_kpis(self) -> DataFrame:
         return demand.stock_kpis(self.availability_history())
 
-
-def lit_date(d: dt.date):
-    return F.lit(d).cast("date")
