@@ -24,16 +24,16 @@ def allocate_pro_rata(lines: DataFrame, group_key: str, weight: str, anchor_orde
     per_group = Window.partitionBy(group_key)
     ranked = Window.partitionBy(group_key).orderBy(*anchor_order)
     out = (lines
-           .withColumn("__w", F.coalesce(F.col(weight), F.lit(0)).cast("decimal(38,0)"))
-           .withColumn("__W", F.sum("__w").over(per_group))
+           .withColumn("__weight_line", F.coalesce(F.col(weight), F.lit(0)).cast("decimal(38,0)"))
+           .withColumn("__weight_total", F.sum("__weight_line").over(per_group))
            .withColumn("__anchor", F.row_number().over(ranked) == 1))
     for amount in amounts:
         x = to_cents(F.coalesce(F.col(amount), F.lit(0)))
-        share = F.when(F.col("__W") == 0, F.lit(0).cast("decimal(38,0)")).otherwise(
-            round_ratio_cents(x, F.col("__w"), F.col("__W")))
+        share = F.when(F.col("__weight_total") == 0, F.lit(0).cast("decimal(38,0)")).otherwise(
+            round_ratio_cents(x, F.col("__weight_line"), F.col("__weight_total")))
         out = out.withColumn(f"__s_{amount}", F.when(F.col("__anchor"), F.lit(0).cast("decimal(38,0)"))
                              .otherwise(share))
         others = F.sum(f"__s_{amount}").over(per_group)
         out = out.withColumn(amount, from_cents(F.when(F.col("__anchor"), x - others)
                                                 .otherwise(F.col(f"__s_{amount}"))))
-    return out.drop("__w", "__W", "__anchor", *[f"__s_{a}" for a in amounts])
+    return out.drop("__weight_line", "__weight_total", "__anchor", *[f"__s_{a}" for a in amounts])
