@@ -269,9 +269,12 @@ def warehouses_resolve(ws) -> DataFrame:
 
 def inventory_is_dense(ws) -> DataFrame:
     """Report days whose dense rows differ from the pairs alive that day."""
-    days = ws.stock_pivot().select("snapshot_date").distinct()
+    pivot = ws.stock_pivot()
+    days = pivot.select("snapshot_date").distinct()
     inv = ws.inventory_daily()
-    firsts = inv.groupBy("sku", "warehouse_id").agg(F.min("snapshot_date").alias("snapshot_date")) \
+    # First appearances come from the source rows, so a fact that lost a pair's first day is caught.
+    firsts = (pivot.filter(F.col("warehouse_id").isNotNull()).groupBy("sku", "warehouse_id")
+              .agg(F.min("snapshot_date").alias("snapshot_date"))) \
         .groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("__new_pairs"))
     # Running total over report days: a calendar-sized relation.
     running = Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
