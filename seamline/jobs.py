@@ -9,6 +9,7 @@ per Spark application and source folder by :mod:`seamline.plans.workspace`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seamline.operators.shape import shape
 from seamline.plans.workspace import workspace
@@ -595,3 +596,15 @@ def nightly_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild every table in dependency order, run the checks and gate the reports."""
     from seamline.plans.build import nightly_build as build
     return build(_ws(spark, source_dir))
+
+
+def velocity_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimator scored at five past cut-offs against the next 28 days of in-stock demand."""
+    from seamline.plans.backtest import default_cutoffs, velocity_backtest as backtest
+    ws = _ws(spark, source_dir)
+    days = ws.sku_days()
+    # The newest snapshot date: one value that fixes the cut-off dates.
+    latest = days.agg(F.max("latest_snapshot_date")).first()[0]
+    return shape(backtest(days, ws.product_dim(), default_cutoffs(latest), 28, ws.params),
+                 "cutoff date, method string, skus bigint, in_stock_days bigint, units bigint, "
+                 "predicted_units double, poisson_deviance double, mae double")

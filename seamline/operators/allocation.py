@@ -23,17 +23,25 @@ def allocate_pro_rata(lines: DataFrame, group_key: str, weight: str, anchor_orde
     """
     per_group = Window.partitionBy(group_key)
     ranked = Window.partitionBy(group_key).orderBy(*anchor_order)
-    out = (lines
-           .withColumn("__weight_line", F.coalesce(F.col(weight), F.lit(0)).cast("decimal(38,0)"))
-           .withColumn("__weight_total", F.sum("__weight_line").over(per_group))
-           .withColumn("__anchor", F.row_number().over(ranked) == 1))
-    for amount in amounts:
-        x = to_cents(F.coalesce(F.col(amount), F.lit(0)))
-        share = F.when(F.col("__weight_total") == 0, F.lit(0).cast("decimal(38,0)")).otherwise(
-            round_ratio_cents(x, F.col("__weight_line"), F.col("__weight_total")))
-        out = out.withColumn(f"__s_{amount}", F.when(F.col("__anchor"), F.lit(0).cast("decimal(38,0)"))
-                             .otherwise(share))
-        others = F.sum(f"__s_{amount}").over(per_group)
-        out = out.withColumn(amount, from_cents(F.when(F.col("__anchor"), x - others)
-                                                .otherwise(F.col(f"__s_{amount}"))))
-    return out.drop("__weight_line", "__weight_total", "__anchor", *[f"__s_{a}" for a in amounts])
+    # One projection per step: chained withColumn calls would re-analyse the growing plan each time.
+    kept = [c for c in lines.columns if c not in amounts]
+    zero = F.lit(0).cast("decimal(38,0)")
+    weighted = lines.select(
+        *kept, *[F.col(a) for a in amounts],
+        F.coalesce(F.col(weight), F.lit(0)).cast("decimal(38,0)").alias("__weight_line"),
+        F.sum(F.coalesce(F.col(weight), F.lit(0)).cast("decimal(38,0)")).over(per_group).alias("__weight_total"),
+        (F.row_number().over(ranked) == 1).alias("__anchor"))
+
+    def cents(a):
+        return to_cents(F.coalesce(F.col(a), F.lit(0)))
+
+    def share(a):
+        exact = round_ratio_cents(cents(a), F.col("__weight_line"), F.col("__weight_total"))
+        return (F.when(F.col("__anchor") | (F.col("__weight_total") == 0), zero).otherwise(exact)
+                .alias(f"__s_{a}"))
+
+    shares = weighted.select(*kept, *[cents(a).alias(f"__x_{a}") for a in amounts], "__anchor",
+                             *[share(a) for a in amounts])
+    return shares.select(*kept, *[
+        from_cents(F.when(F.col("__anchor"), F.col(f"__x_{a}") - F.sum(f"__s_{a}").over(per_group))
+                   .otherwise(F.col(f"__s_{a}"))).alias(a) for a in amounts])

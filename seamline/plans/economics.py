@@ -221,13 +221,12 @@ def line_margin_columns(df: DataFrame) -> DataFrame:
         F.lit(0).cast(MONEY))
     cogs = F.round(delivered.cast("decimal(20,0)") * F.coalesce(F.col("unit_cost"), F.lit(0).cast("decimal(18,4)")),
                    2).cast(MONEY)
-    return (df.withColumn("price_total", price_total)
-            .withColumn("revenue", revenue)
-            .withColumn("cogs", cogs)
-            .withColumn("cogs_estimated", F.when(F.col("is_cost_estimate"), F.col("cogs"))
-                        .otherwise(F.lit(0).cast(MONEY)))
-            .withColumn("contribution_margin",
-                        (F.col("revenue") - F.col("fee_total") - F.col("cogs")).cast(MONEY)))
+    with_price = df.select(*[c for c in df.columns if c != "price_total"], price_total.alias("price_total"))
+    with_money = with_price.select("*", revenue.alias("revenue"), cogs.alias("cogs"))
+    return with_money.select(
+        "*",
+        F.when(F.col("is_cost_estimate"), F.col("cogs")).otherwise(F.lit(0).cast(MONEY)).alias("cogs_estimated"),
+        (F.col("revenue") - F.col("fee_total") - F.col("cogs")).cast(MONEY).alias("contribution_margin"))
 
 
 def order_line_fact(lines: DataFrame, outcomes: DataFrame, attribution: DataFrame, allocation: DataFrame,
@@ -242,8 +241,8 @@ def order_line_fact(lines: DataFrame, outcomes: DataFrame, attribution: DataFram
             .join(allocation, keys, "left")
             .join(costed.select(*keys, "delivered_date", "cost_valid_from", "unit_cost", "cost_basis",
                                 "is_cost_estimate"), keys, "left"))
-    for amount in FEE_AMOUNTS:
-        base = base.withColumn(amount, F.coalesce(F.col(amount), F.lit(0).cast(MONEY)))
+    base = base.select(*[c for c in base.columns if c not in FEE_AMOUNTS],
+                       *[F.coalesce(F.col(a), F.lit(0).cast(MONEY)).alias(a) for a in FEE_AMOUNTS])
     fact = line_margin_columns(base)
     return fact.withColumn("order_line_key", surrogate_key("order_id", "line_index"))
 
