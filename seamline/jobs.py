@@ -608,3 +608,14 @@ def velocity_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return shape(backtest(days, ws.product_dim(), default_cutoffs(latest), 28, ws.params),
                  "cutoff date, method string, skus bigint, in_stock_days bigint, units bigint, "
                  "predicted_units double, poisson_deviance double, mae double")
+
+
+def calendar_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day dimension from the first order date to two months past the as-of date."""
+    return shape(_ws(spark, source_dir).calendar(),
+                 "date_day date, iso_day_of_week int, day_name string, iso_week int, iso_year int, "
+                 "week_start date, month_start date, month int, month_name string, quarter int, year int, "
+                 "is_weekend boolean, is_month_end boolean")
+
+
+calendar_contiguous = _check("calendar_contiguous", "row_count bigint, distinct_days bigint, span_days int")

@@ -22,7 +22,7 @@ CORE_CHECKS = [
     ("row_rule_check", "error"), ("catalogue_not_shrunk", "error"), ("allocation_conserved", "error"),
     ("no_units_excluded", "error"), ("inventory_is_dense", "error"), ("inventory_conserved", "error"),
     ("daily_sums_to_lines", "error"), ("cost_versions_continuous", "error"), ("warehouse_labels_resolve", "error"),
-    ("recency_check", "error"),
+    ("recency_check", "error"), ("calendar_contiguous", "error"),
     ("vocabulary_check", "warn"), ("reference_check", "warn"), ("fill_rate_check", "warn"),
     ("order_feeds_agree", "warn"), ("substatuses_known", "warn"), ("recent_catalogue_deletions", "warn"),
     ("one_cost_per_line", "warn"), ("loss_reason_coverage", "warn"), ("no_shipments_from_returns", "warn"),

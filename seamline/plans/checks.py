@@ -430,3 +430,10 @@ def fact_is_current(stored: DataFrame, fresh: DataFrame) -> DataFrame:
                  .when(differs("line_status", "units_delivered", "fee_total"), "stale_status"))
     return d.withColumn("diagnosis", diagnosis).filter(F.col("diagnosis").isNotNull()).select(
         "order_id", "line_index", "diagnosis")
+
+
+def calendar_contiguous(ws) -> DataFrame:
+    """Fails when the calendar's row count differs from its span or a day repeats."""
+    cal = ws.calendar().agg(F.count(F.lit(1)).alias("row_count"), F.countDistinct("date_day").alias("distinct_days"),
+                            (F.datediff(F.max("date_day"), F.min("date_day")) + 1).alias("span_days"))
+    return cal.filter((F.col("row_count") != F.col("span_days")) | (F.col("row_count") != F.col("distinct_days")))

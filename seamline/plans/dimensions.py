@@ -20,8 +20,14 @@ from seamline.operators.dedup import latest_per_key
 
 
 def calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """One row per day with ISO week parts, names, and weekend and month-end flags."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date_day"))
+    """One row per day from ``start`` to ``end`` with ISO week parts, names, and weekend and month-end flags."""
+    bounds = spark.range(1).select(F.lit(start).alias("start"), F.lit(end).alias("end"))
+    return calendar_between(bounds)
+
+
+def calendar_between(bounds: DataFrame) -> DataFrame:
+    """The calendar over the span of a one-row ``bounds`` frame (columns ``start`` and ``end``)."""
+    days = bounds.select(F.explode(F.sequence(F.col("start"), F.col("end"))).alias("date_day"))
     d = F.col("date_day")
     iso_dow = ((F.dayofweek(d) + 5) % 7 + 1).cast("int")
     return days.select(

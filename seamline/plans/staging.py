@@ -424,3 +424,31 @@ def turnover_staged(goods_turnover: DataFrame) -> DataFrame:
         lenient_int("ITEMS_ON_STOCK").alias("units_on_stock"),
         lenient_decimal("VOLUME", 10, 3).alias("volume_l"),
     )
+
+
+def report_order_items(united_orders: DataFrame) -> DataFrame:
+    """The flat order report typed and deduplicated per order, SKU and offer status.
+
+    Dates are dotted (dd.MM.yyyy), the status time has no zone, numbers are
+    lenient; the newest load of each key wins.
+    """
+    typed = united_orders.withColumn("__loaded", _loaded_at())
+    kept = latest_per_key(typed, ["ORDER_ID", "SHOP_SKU", "OFFER_STATUS"],
+                          [F.col("__loaded").desc_nulls_last(), F.col("_SOURCE_FILE").desc_nulls_last()])
+    return kept.select(
+        F.col("ORDER_ID").alias("order_id"),
+        F.col("SHOP_SKU").alias("sku"),
+        F.col("OFFER_STATUS").alias("offer_status"),
+        F.col("OFFER_NAME").alias("offer_name"),
+        F.col("DELIVERY_REGION").alias("delivery_region"),
+        F.col("SHIPMENT_WAREHOUSE").alias("shipment_warehouse"),
+        parse_dotted_date("CREATION_DATE").alias("created_date"),
+        parse_dotted_date("DELIVERY_DATE").alias("delivery_date"),
+        F.try_to_timestamp(F.trim(F.col("STATUS_CHANGED")), F.lit("yyyy-MM-dd HH:mm:ss"))
+        .cast("timestamp_ntz").alias("status_changed_at"),
+        lenient_int("TRANSFERRED_FOR_DELIVERY").alias("units_transferred"),
+        lenient_int("DELIVERED_OR_RETURNED").alias("units_delivered_or_returned"),
+        lenient_decimal("BILLING_PRICE").alias("billing_price"),
+        lenient_decimal("BUYER_PAYMENT_AMOUNT").alias("buyer_payment_amount"),
+        lenient_decimal("REFUND_BUYER_PAYMENT_AMOUNT").alias("refund_buyer_payment_amount"),
+    )

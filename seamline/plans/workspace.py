@@ -16,6 +16,7 @@ import datetime as dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seamline.config import Params
 from seamline.plans import demand, dimensions, economics, inventory, staging
@@ -241,8 +242,11 @@ class Workspace:
 
     @memo
     def calendar(self) -> DataFrame:
+        """Day dimension from the first order date to ``calendar_days_ahead`` past ``as_of``."""
         end = self.params.as_of + dt.timedelta(days=self.params.calendar_days_ahead)
-        return dimensions.calendar(self.spark, self.params.calendar_start, end)
+        bounds = self.orders_latest().agg(F.min("ordered_date").alias("start")).select(
+            "start", F.lit(end).cast("date").alias("end"))
+        return dimensions.calendar_between(bounds)
 
     @memo
     def catalogue_last_seen(self) -> DataFrame:

@@ -148,3 +148,13 @@ def test_loss_rows_label_what_was_kept_instead(spark):
     ]
     margin = out.agg(F.sum("contribution_margin")).first()[0]
     assert margin == -800
+
+
+def test_calendar_is_contiguous_with_iso_parts(spark):
+    cal = dimensions.calendar(spark, D(2024, 12, 28), D(2025, 1, 6))
+    rows = {r["date_day"]: r for r in cal.collect()}
+    assert len(rows) == 10
+    first_monday = rows[D(2024, 12, 30)]
+    assert (first_monday["iso_day_of_week"], first_monday["iso_week"], first_monday["iso_year"]) == (1, 1, 2025)
+    assert rows[D(2024, 12, 28)]["is_weekend"] and rows[D(2024, 12, 31)]["is_month_end"]
+    assert rows[D(2025, 1, 5)]["week_start"] == D(2024, 12, 30)

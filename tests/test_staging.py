@@ -150,3 +150,23 @@ def test_settlement_merges_repeated_keys_of_the_newest_load(spark):
     r = out[0]
     assert (r["event_type"], r["event_units"], str(r["event_date"]), str(r["total_after_discount"]),
             str(r["report_month"])) == ("delivered", 3, "2025-01-03", "10.50", "2025-01-01")
+
+
+UNITED = ("ORDER_ID string, SHOP_SKU string, OFFER_STATUS string, OFFER_NAME string, DELIVERY_REGION string, "
+          "SHIPMENT_WAREHOUSE string, CREATION_DATE string, DELIVERY_DATE string, STATUS_CHANGED string, "
+          "TRANSFERRED_FOR_DELIVERY string, DELIVERED_OR_RETURNED string, BILLING_PRICE string, "
+          "BUYER_PAYMENT_AMOUNT string, REFUND_BUYER_PAYMENT_AMOUNT string, _LOADED_AT string, _SOURCE_FILE string")
+
+
+def test_flat_order_report_types_and_dedups(spark):
+    key = {"ORDER_ID": "7", "SHOP_SKU": "A", "OFFER_STATUS": "DELIVERED"}
+    rows = [{**key, "CREATION_DATE": "01.02.2025", "TRANSFERRED_FOR_DELIVERY": "1", "BILLING_PRICE": "10",
+             "_LOADED_AT": "2025-02-02T00:00:00Z", "_SOURCE_FILE": "a.csv"},
+            {**key, "CREATION_DATE": "1.2.2025", "DELIVERY_DATE": "", "STATUS_CHANGED": "2025-02-05 10:11:12",
+             "TRANSFERRED_FOR_DELIVERY": "2.0", "BILLING_PRICE": "n/a",
+             "_LOADED_AT": "2025-02-06T00:00:00Z", "_SOURCE_FILE": "b.csv"}]
+    out = staging.report_order_items(frame(spark, UNITED, rows)).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (str(r["created_date"]), r["delivery_date"], str(r["status_changed_at"]), r["units_transferred"],
+            r["billing_price"]) == ("2025-02-01", None, "2025-02-05 10:11:12", 2, None)
