@@ -49,10 +49,18 @@ def reset_workspaces() -> None:
 
 
 def memo(fn):
+    """Build a relation once per workspace.
+
+    Each relation has its own lock, so independent relations can be built by
+    concurrent threads; the dependency graph has no cycles, so no two builds
+    wait on each other.
+    """
     name = fn.__name__
 
     def wrapper(self):
         with self._mutex:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
             if name not in self._memo:
                 self._memo[name] = fn(self)
             return self._memo[name]
@@ -71,7 +79,8 @@ class Workspace:
         self._work_dir = work_dir
         self._tables = dict(tables or {})
         self._memo: dict = {}
-        self._mutex = threading.RLock()
+        self._locks: dict = {}
+        self._mutex = threading.Lock()
 
     # -- inputs and storage ---------------------------------------------------
 
