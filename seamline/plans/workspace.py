@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from seamline.config import Params
 from seamline.plans import demand, dimensions, economics, inventory, staging
 from seamline.session import new_run_dir
+from seamline.sources.sinks import publish
 
 RAW_TABLES = ["orders_stats", "business_orders", "goods_realization", "stock_reports", "offer_mappings",
               "cogs_by_sku", "goods_turnover", "warehouses"]
@@ -98,12 +99,7 @@ class Workspace:
 
     def persist(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a Parquet table of this run and return the stored table."""
-        path = f"{self.work_dir}/{name}"
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return publish(df, name, "table", self.work_dir, partition_by)
 
     def table_path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
@@ -122,11 +118,13 @@ class Workspace:
 
     @memo
     def order_lines_staged(self) -> DataFrame:
-        return staging.order_lines_staged(self.latest_orders_raw())
+        """Stored once: the item JSON is parsed a single time for all of its consumers."""
+        return self.persist("order_lines_staged", staging.order_lines_staged(self.latest_orders_raw()))
 
     @memo
     def order_line_events_staged(self) -> DataFrame:
-        return staging.order_line_events_staged(self.latest_orders_raw())
+        """Stored once for the same reason as the lines."""
+        return self.persist("order_line_events_staged", staging.order_line_events_staged(self.latest_orders_raw()))
 
     @memo
     def order_fees_staged(self) -> DataFrame:
