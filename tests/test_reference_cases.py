@@ -158,3 +158,34 @@ def test_calendar_is_contiguous_with_iso_parts(spark):
     assert (first_monday["iso_day_of_week"], first_monday["iso_week"], first_monday["iso_year"]) == (1, 1, 2025)
     assert rows[D(2024, 12, 28)]["is_weekend"] and rows[D(2024, 12, 31)]["is_month_end"]
     assert rows[D(2025, 1, 5)]["week_start"] == D(2024, 12, 30)
+
+
+def test_sku_days_morning_stock_gaps_and_stockouts(spark):
+    network = frame(spark, "snapshot_date date, sku string, units_available bigint, units_fit bigint, "
+                           "units_freeze bigint, units_unsellable bigint, units_fit_at_returns bigint", [
+        {"snapshot_date": D(2025, 3, 1), "sku": "A", "units_available": 0, "units_fit": 0, "units_freeze": 0,
+         "units_unsellable": 0},
+        {"snapshot_date": D(2025, 3, 2), "sku": "A", "units_available": 3, "units_fit": 3, "units_freeze": 0,
+         "units_unsellable": 1},
+        # no snapshot on Mar 3: the morning of Mar 4 is a gap
+        {"snapshot_date": D(2025, 3, 4), "sku": "A", "units_available": 0, "units_fit": 1, "units_freeze": 1,
+         "units_unsellable": 0}])
+    demand = frame(spark, "ordered_date date, sku string, units_ordered bigint, units_kept bigint, "
+                          "units_unredeemed bigint, units_returned bigint, units_in_flight bigint, "
+                          "units_cancelled bigint, orders bigint", [
+        {"ordered_date": D(2025, 3, 3), "sku": "A", "units_ordered": 2, "units_kept": 2, "units_unredeemed": 0,
+         "units_returned": 0, "units_in_flight": 0, "units_cancelled": 0, "orders": 1},
+        {"ordered_date": D(2025, 3, 9), "sku": "A", "units_ordered": 1, "units_kept": 0, "units_unredeemed": 0,
+         "units_returned": 0, "units_in_flight": 1, "units_cancelled": 0, "orders": 1}])
+    bounds = inventory.horizon(network, demand)
+    days = by_key(inventory.sku_days(network, demand, bounds), "date_day")
+    got = {d.day: (r["is_report_missing"], r["units_available_sod"], r["is_in_stock"], r["is_stockout_day"],
+                   r["is_demand_known"], r["units_ordered"], r["is_latest_day"]) for d, r in days.items()}
+    assert got == {
+        2: (False, 0, False, False, True, 0, False),    # before the first stocked morning: not a stock-out
+        3: (False, 3, True, False, True, 2, False),
+        # no snapshot on the 3rd; demand is known only up to the last order date (the 3rd) not after S + 1
+        4: (True, None, None, None, False, 0, False),
+        5: (False, 0, False, True, False, 0, True),     # out of stock after being stocked
+    }
+    assert {r["first_stocked_date"] for r in days.values()} == {D(2025, 3, 3)}
