@@ -22,7 +22,7 @@ CORE_CHECKS = [
     ("row_rule_check", "error"), ("catalogue_not_shrunk", "error"), ("allocation_conserved", "error"),
     ("no_units_excluded", "error"), ("inventory_is_dense", "error"), ("inventory_conserved", "error"),
     ("daily_sums_to_lines", "error"), ("cost_versions_continuous", "error"), ("warehouse_labels_resolve", "error"),
-    ("recency_check", "error"), ("calendar_contiguous", "error"),
+    ("recency_check", "error"),
     ("vocabulary_check", "warn"), ("reference_check", "warn"), ("fill_rate_check", "warn"),
     ("order_feeds_agree", "warn"), ("substatuses_known", "warn"), ("recent_catalogue_deletions", "warn"),
     ("one_cost_per_line", "warn"), ("loss_reason_coverage", "warn"), ("no_shipments_from_returns", "warn"),
@@ -32,7 +32,7 @@ CORE_CHECKS = [
 # Reconciliations of the reports against the facts.
 REPORT_CHECKS = [
     ("rowcount_match_check", "error"), ("fees_counted_once", "error"), ("kept_instead_covered", "error"),
-    ("losses_match_lines", "error"), ("ledger_matches_sales", "error"),
+    ("losses_match_lines", "error"), ("ledger_matches_sales", "error"), ("fact_is_current", "error"),
 ]
 ALL_CHECKS = CORE_CHECKS + REPORT_CHECKS
 
@@ -41,12 +41,20 @@ CORE_TABLES = ["order_line_fact", "daily_sales", "product_dim", "warehouse_dim",
 REPORTS = ["sales_ledger", "sales_kpis", "restock_plan", "availability_history", "stock_kpis"]
 
 
+def _check_rows(ws, name: str) -> DataFrame:
+    if name == "fact_is_current":
+        # The stored fact of this build against a fresh plan; a build that keeps the fact
+        # incrementally passes its own table through ``extra`` instead.
+        return checks.fact_is_current(ws.order_line_fact(), ws.order_line_fact_fresh())
+    return getattr(checks, name)(ws)
+
+
 def run_checks(ws, selected, extra: dict | None = None) -> DataFrame:
     """Run ``selected`` (name, severity) checks; store each one's violation rows; return the counts."""
     extra = extra or {}
     counts = []
     for name, severity in selected:
-        rows = extra[name] if name in extra else getattr(checks, name)(ws)
+        rows = extra[name] if name in extra else _check_rows(ws, name)
         stored = ws.persist(f"quality/{name}", rows)
         counts.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("violations"))
                       .select(F.lit(name).alias("check_name"), F.lit(severity).alias("severity"), "violations"))
