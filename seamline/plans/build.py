@@ -95,3 +95,27 @@ def nightly_build(ws) -> DataFrame:
         for r in run_checks(ws, REPORT_CHECKS).collect():
             steps.append((r["check_name"], "check", "checked", r["violations"]))
     return spark.createDataFrame(steps, "step string, layer string, status string, rows bigint")
+
+
+# Raw table of each staging input, as the landing names it (the first folder of the export path).
+LANDED_TABLES = {
+    "orders_stats": "ORDERS_STATS", "business_orders": "BUSINESS_ORDERS", "goods_realization": "GOODS_REALIZATION",
+    "stock_reports": "STOCK_REPORTS", "offer_mappings": "OFFER_MAPPINGS", "cogs_by_sku": "FINANCE",
+    "goods_turnover": "GOODS_TURNOVER", "warehouses": "WAREHOUSES",
+}
+
+
+def landed_workspace(spark, raw_dir: str, lookup_dir: str, params=None):
+    """A workspace over the landed raw tables of ``raw_dir`` and the typed lookups of ``lookup_dir``."""
+    from seamline.plans.workspace import LOOKUPS, Workspace
+    from seamline.sources.landing import read_raw_table
+    tables = {name: read_raw_table(spark, raw_dir, landed) for name, landed in LANDED_TABLES.items()}
+    tables.update({name: spark.read.parquet(f"{lookup_dir.rstrip('/')}/{name}") for name in LOOKUPS})
+    return Workspace(spark, raw_dir, params, tables=tables)
+
+
+def nightly_build_from_files(spark, landing_dir: str, raw_dir: str, lookup_dir: str, params=None) -> DataFrame:
+    """Land the export files not yet landed, then run :func:`nightly_build` over the landed tables."""
+    from seamline.sources.landing import land_new_files
+    land_new_files(spark, landing_dir, raw_dir).count()
+    return nightly_build(landed_workspace(spark, raw_dir, lookup_dir, params))
