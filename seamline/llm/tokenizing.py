@@ -21,7 +21,7 @@ PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 LITERAL = "\0"
 PUNCTUATION = ".,;:!?"
 #: Pieces kept by a Python worker; beyond it, the worker starts anew.
-KEPT_PIECES = 500_000
+KEPT_PIECES = 1_500_000
 CHARS_AT_ONCE = 1_000_000
 
 
