@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
-import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: White space as the split pattern of the tokenizer sees it, then anything else.
 PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -34,6 +34,9 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has one task for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # A space and letters are never split, so that they need no search for places to split at.
+        self.unsplit = Tokenizer(self.tokenizer.model)
+        self.unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.ids: dict[str, bytes] = {}
 
@@ -47,13 +50,19 @@ class PieceEncoder:
         """Add the ids of ``pieces``. A word's closing punctuation is encoded apart from it, as the pattern splits it."""
         stems = {p: stem for p in pieces if (stem := p.rstrip(PUNCTUATION)) != p and stem[-1:].isalpha()}
         tails = {p: LITERAL + p[len(stem):] for p, stem in stems.items()}
-        new = list(({*pieces} - {*stems} | {*stems.values()} | {*tails.values()}) - self.ids.keys())
-        texts = [p[1:] if p[:1] == LITERAL else p if p[:1] == "\n" else " " + p for p in new]
-        for piece, encoding in zip(new, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self.ids[piece] = np.array(encoding.ids, self.dtype).tobytes()
+        new = (pieces - stems.keys() | {*stems.values()} | {*tails.values()}) - self.ids.keys()
+        words = [p for p in new if p.isalpha()]
+        other = list(new.difference(words))
+        self.add(words, self.unsplit, [" " + p for p in words])
+        self.add(other, self.tokenizer, [p[1:] if p[:1] == LITERAL else p if p[:1] == "\n" else " " + p for p in other])
         for piece, stem in stems.items():
             self.ids[piece] = self.ids[stem] + self.ids[tails[piece]]
 
+    def add(self, pieces: list[str], tokenizer: Tokenizer, texts: list[str]) -> None:
+        code = "H" if self.dtype == "<u2" else "I"
+        for piece, encoding in zip(pieces, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            self.ids[piece] = array(code, encoding.ids).tobytes()
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian integers of ``dtype``."""
         at = 0
