@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamline.operators.shape import shape
+from seamline.plans import staging
 from seamline.plans.workspace import workspace
+from seamline.sources.workbooks import tidy_settlement
 
 
 def _ws(spark: SparkSession, source_dir: str):
@@ -100,6 +102,17 @@ def turnover_staged(spark: SparkSession, source_dir: str) -> DataFrame:
                  "units_on_stock int, volume_l decimal(10,3)")
 
 
+def report_order_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flat order report typed, one row per order, SKU and offer status."""
+    return staging.report_order_items(spark.read.parquet(f"{source_dir}/united_orders_orders.parquet"))
+
+
+def settlement_sheet_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Settlement rows from the cells of the monthly workbooks, every titled column kept."""
+    cells = spark.read.parquet(f"{source_dir}/settlement_sheets.parquet").withColumnRenamed("file_path", "source_file")
+    return tidy_settlement(cells, "2025-10-01T06:00:00.000000Z")
+
+
 def warehouses_staged(spark: SparkSession, source_dir: str) -> DataFrame:
     """Marketplace warehouses, last-seen row per id."""
     return shape(_ws(spark, source_dir).warehouses_staged(),

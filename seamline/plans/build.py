@@ -3,7 +3,8 @@
 Checks run in two stages. Checks on staging, facts and dimensions run before
 the reports are built; an error-level failure there closes the gate and the
 reports (sales ledger, restock plan, availability history and the KPI pages)
-are not published. Report-level reconciliations run after the reports. The
+are not published. Otherwise they are written aside, reconciled with the
+facts, and published only if that finds no error either. The
 violation rows of every check are stored beside the build's tables.
 """
 
@@ -86,14 +87,17 @@ def nightly_build(ws) -> DataFrame:
     open_ = all(r["gate_open"] for r in gate_rows)
     for r in gate_rows:
         steps.append((r["check_name"], "check", "checked", r["violations"]))
+    if open_:
+        staged = {name: ws.persist(f"staged_reports/{name}", getattr(ws, name)()) for name in REPORTS}
+        report_rows = run_checks(ws, REPORT_CHECKS).collect()
+        open_ = all(r["gate_open"] for r in report_rows)
+        for r in report_rows:
+            steps.append((r["check_name"], "check", "checked", r["violations"]))
     for name in REPORTS:
         if open_:
-            steps.append((name, "report", "built", ws.persist(f"reports/{name}", getattr(ws, name)()).count()))
+            steps.append((name, "report", "built", ws.persist(f"reports/{name}", staged[name]).count()))
         else:
             steps.append((name, "report", "skipped", 0))
-    if open_:
-        for r in run_checks(ws, REPORT_CHECKS).collect():
-            steps.append((r["check_name"], "check", "checked", r["violations"]))
     return spark.createDataFrame(steps, "step string, layer string, status string, rows bigint")
 
 

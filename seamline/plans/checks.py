@@ -238,12 +238,13 @@ def revenue_matches_settlement(ws, tolerance: float = 0.03) -> DataFrame:
     kept_share = F.when(F.col("units_ordered") == 0, F.lit(0)).otherwise(
         (F.col("units_ordered") - F.col("units_rejected")) / F.col("units_ordered"))
     fact = lines.groupBy("order_id").agg(F.sum(F.when(
-        F.col("delivered_date").isNotNull(), F.col("price_total") * kept_share).otherwise(0)).alias("fact_revenue"))
+        F.col("delivered_date").isNotNull(), F.col("price_total") * kept_share).otherwise(0)).alias("fact_revenue"),
+        F.lit(True).alias("in_fact"))
     x = settled.join(fact, "order_id", "left")
     per_month = x.groupBy("month").agg(
         F.sum("settled").cast("decimal(28,2)").alias("settled_total"),
         F.sum(F.coalesce(F.col("fact_revenue"), F.lit(0))).cast("decimal(28,2)").alias("fact_total"),
-        F.count_if(F.col("fact_revenue").isNull()).cast("bigint").alias("missing_orders"))
+        F.count_if(F.col("in_fact").isNull()).cast("bigint").alias("missing_orders"))
     gap = F.when(F.col("settled_total") == 0, F.lit(None).cast("double")).otherwise(
         ((F.col("fact_total") - F.col("settled_total")) / F.col("settled_total")).cast("double"))
     return per_month.withColumn("gap_pct", gap).filter(

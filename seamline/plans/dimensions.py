@@ -132,9 +132,9 @@ def product_dim(catalogue: DataFrame, parsed: DataFrame, colour_codes: DataFrame
                        .alias("__line_price")))
     last_delivered = costed.groupBy("sku").agg(F.max("delivered_date").alias("last_delivered_date"))
     colours = F.broadcast(colour_codes.select(F.col("colour_code").alias("__colour"), "colour_name"))
-    models = F.broadcast(product_models.select(
+    models = product_models.select(
         F.col("model_code").alias("__model"), F.col("model_name").alias("__model_name"), "collection",
-        "launch_date", "lifecycle_status", "discontinued_date"))
+        "launch_date", "lifecycle_status", "discontinued_date")
     p = parsed.drop("has_sizes")
     dim = (catalogue.join(p, "sku", "left")
            .join(label, "sku", "left")

@@ -343,7 +343,8 @@ def kept_instead_labels(fact: DataFrame, products: DataFrame) -> DataFrame:
             cond = c if cond is None else cond & c
         return df.join(renamed, cond, "left").drop(*["__k_" + k for k in keys])
 
-    refused = lines.filter(F.col("units_rejected") > 0)
+    # A line that matches several cost versions is repeated in the fact, but has one label.
+    refused = lines.filter(F.col("units_rejected") > 0).dropDuplicates(["order_id", "line_index"])
     x = refused.join(n_kept, "order_id", "left")
     x = lookup(x, n_model, ["order_id", "model_code"])
     x = lookup(x, n_size, ["order_id", "model_code", "size"])

@@ -125,7 +125,9 @@ def refresh_order_line_fact(ws, store: FactStore, run_time: dt.datetime) -> dict
     prior = store.last_run_time()
     changed = changed_orders(ws.order_lines_staged(), ws.orders_latest(), ws.business_orders_staged(),
                              ws.unit_costs_staged(), stored, prior, ws.params.fct_order_lines_lookback_days)
-    order_ids = changed.select("order_id").distinct()
+    # An order exported again may have other items or fees under its old status time, or no items at all.
+    exported = ws.orders_latest().filter(F.col("loaded_at") > F.lit(prior).cast("timestamp")).select("order_id")
+    order_ids = changed.select("order_id").union(exported).distinct()
     fresh = ws.order_line_fact_fresh().join(order_ids, "order_id", "left_semi").withColumn(
         "order_month", order_month())
     touched_months = fresh.select("order_month")

@@ -65,7 +65,7 @@ def _text(value):
 
 def parse_jsonl(content: str):
     """Records of a JSONL file as flat {NAME: text} dicts plus the whole record; blank lines skipped."""
-    for line in content.splitlines():
+    for line in content.split("\n"):  # other line separators may occur within a record
         if not line.strip():
             continue
         obj = json.loads(line)
@@ -186,10 +186,11 @@ def land_new_files(spark: SparkSession, landing_root: str, raw_root: str, loaded
     run_id = uuid.uuid4().hex[:12]
     listing = list_files(spark, landing_root)
     new = listing.join(read_ledger(spark, raw_root).select("source_file"), "source_file", "left_anti")
-    root = landing_root.rstrip("/")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .join(new, "path", "left_semi")
-             .select("path", "content").join(new, "path"))
+    # One path per new file; only these are opened. Characters that would act as a pattern are escaped.
+    paths = [re.sub(r"([{}\[\]*?\\])", r"\\\1", r["path"]) for r in new.select("path").collect()]
+    if not paths:
+        return spark.createDataFrame([], "table_name string, source_file string, rows_landed bigint")
+    files = spark.read.format("binaryFile").load(paths).select("path", "content").join(new, "path")
     return land_batch(spark, files, raw_root, stamp, run_id)
 
 

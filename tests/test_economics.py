@@ -178,3 +178,16 @@ def test_revenue_rounds_half_away_from_zero(spark):
     assert str(out[2]["price_total"]) == "10.01" and str(out[2]["revenue"]) == "0.00"
     assert str(out[2]["contribution_margin"]) == "-1.00"
     assert out[3]["revenue"] is None
+
+
+def test_a_repeated_refused_line_has_one_label(spark):
+    """The fact repeats a line that matches two cost versions; what was kept instead is stated once."""
+    day = dt.date(2025, 1, 5)
+    line = {"order_id": "1", "is_order_partly_kept": True, "is_test_order": False}
+    refused = line | {"line_index": 0, "sku": "T-S-RED-1", "units_rejected": 1, "units_delivered": 0}
+    kept = line | {"line_index": 1, "sku": "T-M-RED-1", "units_rejected": 0, "units_delivered": 1, "delivered_date": day}
+    fact = frame(spark, "order_id string, line_index int, sku string, units_rejected bigint, units_delivered bigint, delivered_date date, "
+                        "is_test_order boolean, is_order_partly_kept boolean", [refused, refused, kept])
+    products = frame(spark, "sku string, model_code string, size string", [
+        {"sku": "T-S-RED-1", "model_code": "T-1", "size": "S"}, {"sku": "T-M-RED-1", "model_code": "T-1", "size": "M"}])
+    assert [tuple(r) for r in economics.kept_instead_labels(fact, products).collect()] == [("1", 0, "T-S-RED-1", "other_size")]

@@ -65,3 +65,16 @@ def test_cost_reload_restates_every_order(spark, sample):
     refresh_order_line_fact(full, store, dt.datetime(2025, 10, 2))
     diagnosis = {r["diagnosis"] for r in checks.fact_is_current(store.read(), full.order_line_fact_fresh()).collect()}
     assert "stale_cost" not in diagnosis and "missing_in_fact" not in diagnosis
+
+
+def test_replayed_loads_equal_a_full_rebuild(spark, data_dir):
+    """Orders exported again under an old status time are restated too."""
+    sample = f"{data_dir}/sf0.01"
+    loads = sorted(r[0] for r in spark.read.parquet(f"{sample}/orders_stats.parquet").select(instant("_LOADED_AT")).distinct().collect())
+    store = FactStore(spark, tempfile.mkdtemp(prefix="seamline-fact-"))
+    for cut in (loads[len(loads) // 2], loads[-2]):
+        refresh_order_line_fact(batch(spark, sample, cut), store, cut)
+    full = batch(spark, sample, None)
+    refresh_order_line_fact(full, store, dt.datetime(2025, 10, 2))
+    assert checks.fact_is_current(store.read(), full.order_line_fact_fresh()).collect() == []
+    assert rows(store.read()) == rows(full.order_line_fact_fresh())

@@ -62,3 +62,15 @@ def test_stream_lands_each_file_once_across_triggers(spark):
     got = sorted((r["source_file"], r["rows_landed"]) for r in landed_files(spark, raw).collect())
     assert got == [("warehouses/2024-12-01/w.jsonl", 1), ("warehouses/2025-01-01/w.jsonl", 2)]
     assert read_raw_table(spark, raw, "WAREHOUSES").count() == 3
+
+
+def test_records_end_at_line_feeds_only_and_landed_files_stay_closed(spark):
+    landing, raw = tempfile.mkdtemp(prefix="seamline-landing-"), tempfile.mkdtemp(prefix="seamline-raw-")
+    # made-up rows; U+2028 and U+0085 stand inside a name
+    write(landing, "orders_stats/a/one.jsonl", records({"id": "1", "name": "a\u2028b\u0085c"}, {"id": "2", "name": "d"}))
+    assert [r["rows_landed"] for r in land_new_files(spark, landing, raw).collect()] == [2]
+    # no longer readable as JSON: opening it again would fail
+    write(landing, "orders_stats/a/one.jsonl", "{broken")
+    write(landing, "orders_stats/a/two [x].jsonl", records({"id": "3"}))
+    assert [r["source_file"] for r in land_new_files(spark, landing, raw).collect()] == ["orders_stats/a/two [x].jsonl"]
+    assert {r["ID"]: r["NAME"] for r in read_raw_table(spark, raw, "ORDERS_STATS").collect()} == {"1": "a\u2028b\u0085c", "2": "d", "3": None}
