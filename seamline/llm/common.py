@@ -31,5 +31,10 @@ def ascii_lower(text: Column) -> Column:
         F.translate(text, ASCII_UPPER, ASCII_UPPER.lower()))
 
 
+def one_task_each(files: DataFrame) -> DataFrame:
+    """Spread a list of files so that each is read by a task of its own; adaptive execution would join such small rows."""
+    return files.repartition(max(1, files.count()))
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,10 +20,9 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seamline.llm.common import stored, text_of
+from seamline.llm.common import one_task_each, stored, text_of
 from seamline.llm.files import attempt_name, storage
 from seamline.llm.tokenizing import encoder
-from seamline.session import new_run_dir
 
 #: The dictionary is trained on about this many documents of at most SAMPLE_BYTES, spread by a hash of the id.
 SAMPLE_DOCS = 1000
@@ -146,8 +145,4 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
 
     schema = manifest.select(F.col("first_id").alias("id"), F.lit(0).cast("long").alias("start"),
                              F.lit(0).cast("long").alias("n_tokens"), F.lit(b"").alias("ids")).schema
-    return manifest.repartition("file").mapInArrow(read, schema)
-
-
-def token_file_folder(docs: DataFrame) -> str:
-    return new_run_dir(docs.sparkSession, "token-files")
+    return one_task_each(manifest).mapInArrow(read, schema)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seamline.llm.common import stored, text_of
+from seamline.llm.common import one_task_each, stored, text_of
 from seamline.llm.files import attempt_name, storage
 
 FILE_BYTES = 64 << 20
@@ -162,5 +162,5 @@ def read_archives(manifest: DataFrame) -> DataFrame:
             if rows:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names)
 
-    return manifest.select("file").repartition("file").mapInArrow(
+    return one_task_each(manifest.select("file")).mapInArrow(
         read, "record_id string, refers_to string, record_type string, url string, payload_bytes long, payload_digest string, payload binary")
