@@ -2,14 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import os
+import shutil
+import tempfile
+from functools import cache
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import seamline
 from seamline.session import new_run_dir
 
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+@cache
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers, unless they find it where the application runs."""
+    root = Path(seamline.__file__).resolve().parent.parent
+    if root not in {Path(p or ".").resolve() for p in (os.getcwd(), *os.environ.get("PYTHONPATH", "").split(os.pathsep))}:
+        archive = os.path.join(tempfile.mkdtemp(prefix="seamline-package-"), "seamline")
+        spark.sparkContext.addPyFile(shutil.make_archive(archive, "zip", root, "seamline"))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seamline.llm.common import ship_package
 from seamline.llm.decontamination import contamination
 from seamline.llm.exact_dedup import exact_duplicates
 from seamline.llm.hidden_markov import language_scores
@@ -33,6 +34,7 @@ CAPTURED = "2025-10-01T00:00:00Z"
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
