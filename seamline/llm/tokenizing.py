@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import cache
+from itertools import batched
 
-from tokenizers import Tokenizer, pre_tokenizers
+import numpy as np
+from tokenizers import Tokenizer
 
 #: White space as the split pattern of the tokenizer sees it, then anything else.
 PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -22,6 +23,8 @@ LITERAL = "\0"
 PUNCTUATION = ".,;:!?"
 #: Pieces kept by a Python worker; beyond it, the worker starts anew.
 KEPT_PIECES = 1_500_000
+#: New pieces encoded together as one text.
+CHAINED_PIECES = 100
 CHARS_AT_ONCE = 1_000_000
 
 
@@ -34,10 +37,10 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has one task for each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        # A space and letters are never split, so that they need no search for places to split at.
-        self.unsplit = Tokenizer(self.tokenizer.model)
-        self.unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = "<u2" if size <= 1 << 16 else "<u4"
+        # The tokenizer's alphabet has one character for each byte.
+        self.token_bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
         self.ids: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
@@ -50,18 +53,27 @@ class PieceEncoder:
         """Add the ids of ``pieces``. A word's closing punctuation is encoded apart from it, as the pattern splits it."""
         stems = {p: stem for p in pieces if (stem := p.rstrip(PUNCTUATION)) != p and stem[-1:].isalpha()}
         tails = {p: LITERAL + p[len(stem):] for p, stem in stems.items()}
-        new = (pieces - stems.keys() | {*stems.values()} | {*tails.values()}) - self.ids.keys()
-        words = [p for p in new if p.isalpha()]
-        other = list(new.difference(words))
-        self.add(words, self.unsplit, [" " + p for p in words])
-        self.add(other, self.tokenizer, [p[1:] if p[:1] == LITERAL else p if p[:1] == "\n" else " " + p for p in other])
+        new = pieces.difference(stems).union(stems.values(), tails.values()).difference(self.ids)
+        texts = {p: p[1:] if p[:1] == LITERAL else p if p[:1] == "\n" else " " + p for p in new}
+        # What starts with white space and ends without can follow any other such piece.
+        chained = {p: t for p, t in texts.items() if t[0] in " \n" and not t[-1].isspace()}
+        for some in batched(chained.items(), CHAINED_PIECES):
+            self.add_chained(*zip(*some, strict=True))
+        single = [p for p in new if p not in chained]
+        for piece, encoding in zip(single, self.tokenizer.encode_batch_fast([texts[p] for p in single], add_special_tokens=False), strict=True):
+            self.ids[piece] = np.array(encoding.ids, self.dtype).tobytes()
         for piece, stem in stems.items():
             self.ids[piece] = self.ids[stem] + self.ids[tails[piece]]
 
-    def add(self, pieces: list[str], tokenizer: Tokenizer, texts: list[str]) -> None:
-        code = "H" if self.dtype == "<u2" else "I"
-        for piece, encoding in zip(pieces, tokenizer.encode_batch_fast(texts, add_special_tokens=False), strict=True):
-            self.ids[piece] = array(code, encoding.ids).tobytes()
+    def add_chained(self, pieces: tuple[str, ...], texts: tuple[str, ...]) -> None:
+        """Encode ``texts`` as one, then tell by the bytes of each token where each text's ids end."""
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(texts)], add_special_tokens=False)[0].ids, self.dtype)
+        sizes = np.fromiter((len(t.encode()) for t in texts), np.int64, len(texts))
+        ends = (np.searchsorted(np.cumsum(self.token_bytes[ids]), np.cumsum(sizes)) + 1) * ids.itemsize
+        data, start = ids.tobytes(), 0
+        for piece, end in zip(pieces, ends.tolist(), strict=True):
+            self.ids[piece] = data[start:end]
+            start = end
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian integers of ``dtype``."""
@@ -74,7 +86,7 @@ class PieceEncoder:
                 at += 1
             if len(self.ids) > KEPT_PIECES:
                 self.ids.clear()
-            self.learn({piece for pieces in some for piece in pieces if piece not in self.ids})
+            self.learn(set().union(*some).difference(self.ids))
             for pieces in some:
                 yield b"".join(map(self.ids.__getitem__, pieces))
 
