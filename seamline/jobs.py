@@ -589,10 +589,8 @@ def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns of the landed raw tables against the declared raw column lists."""
     from seamline.plans import analyses
-    from seamline.sources.declared import DECLARED_RAW_COLUMNS
-    ws = _ws(spark, source_dir)
-    observed = {t: ws.raw(t).columns for t in DECLARED_RAW_COLUMNS}
-    return shape(analyses.schema_drift(spark, observed, DECLARED_RAW_COLUMNS),
+    from seamline.sources.declared import DECLARED_RAW_COLUMNS, landed_columns
+    return shape(analyses.schema_drift(spark, landed_columns(spark, source_dir), DECLARED_RAW_COLUMNS),
                  "table_name string, column_name string, finding string")
 
 

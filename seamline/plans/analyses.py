@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seamline.functions.columns import business_date, instant, utc_date
 from seamline.operators.quality import union_all
 from seamline.operators.scalars import attach_scalars
-from seamline.plans.economics import not_test
+from seamline.plans.economics import before_returns, not_test
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -44,12 +44,10 @@ def order_side(outcomes: DataFrame, lines: DataFrame, subsidies: DataFrame) -> D
     x = received.select("order_id", "line_index", "units_ordered", "units_rejected").join(
         lines.select("order_id", "line_index", "price_buyer_total", "price_marketplace_total", "cashback_total"),
         ["order_id", "line_index"], "left")
-    share = F.when(F.col("units_ordered") == 0, F.lit(0)).otherwise(
-        (F.col("units_ordered") - F.col("units_rejected")) / F.col("units_ordered"))
     per_order = x.groupBy("order_id").agg(
-        F.sum(F.col("price_buyer_total") * share).alias("buyer"),
-        F.sum(F.coalesce(F.col("cashback_total"), F.lit(0)) * share).alias("cashback"),
-        F.sum(F.coalesce(F.col("price_marketplace_total"), F.lit(0)) * share).alias("marketplace"))
+        F.sum(before_returns("price_buyer_total")).alias("buyer"),
+        F.sum(F.coalesce(before_returns("cashback_total"), F.lit(0))).alias("cashback"),
+        F.sum(F.coalesce(before_returns("price_marketplace_total"), F.lit(0))).alias("marketplace"))
     with_coupons = per_order.join(subsidies.select("order_id", "subsidy_coupons"), "order_id", "left")
     c2 = F.col("buyer") + F.col("cashback")
     return with_coupons.select(

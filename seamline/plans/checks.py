@@ -235,10 +235,8 @@ def revenue_matches_settlement(ws, tolerance: float = 0.03) -> DataFrame:
     settled = (ws.settlement_lines_staged().filter(F.col("event_type") == "delivered").groupBy("order_id")
                .agg(F.min("report_month").alias("month"), F.sum("total_after_discount").alias("settled")))
     lines = ws.order_line_fact().filter(F.col("is_test_order") == F.lit(False))
-    kept_share = F.when(F.col("units_ordered") == 0, F.lit(0)).otherwise(
-        (F.col("units_ordered") - F.col("units_rejected")) / F.col("units_ordered"))
     fact = lines.groupBy("order_id").agg(F.sum(F.when(
-        F.col("delivered_date").isNotNull(), F.col("price_total") * kept_share).otherwise(0)).alias("fact_revenue"),
+        F.col("delivered_date").isNotNull(), economics.before_returns("price_total")).otherwise(0)).alias("fact_revenue"),
         F.lit(True).alias("in_fact"))
     x = settled.join(fact, "order_id", "left")
     per_month = x.groupBy("month").agg(
@@ -407,7 +405,14 @@ DAILY_MEASURES = ["orders", "lines", "units_ordered", "units_delivered", "units_
 
 
 def daily_sums_to_lines(ws) -> DataFrame:
-    fresh = economics.daily_sales(ws.order_line_fact())
+    """Days and SKUs whose stored sales differ from the sums over lines.
+
+    The rule for a sale is stated here again, so that a wrong one in the stored table shows.
+    """
+    sold = ws.order_line_fact().filter("delivered_date is not null and units_delivered > 0 and is_test_order = false")
+    fresh = sold.groupBy("delivered_date", "sku").agg(
+        F.countDistinct("order_id").alias("orders"), F.count(F.lit(1)).alias("lines"),
+        *[F.sum(c).alias(c) for c in DAILY_MEASURES[2:]])
     d = keyed_diff(fresh, ws.daily_sales(), ["delivered_date", "sku"], DAILY_MEASURES, missing_as_zero=False,
                    left_suffix="__f", right_suffix="__d")
     return _issue(d, "missing_in_daily", "missing_in_lines").select("delivered_date", "sku", "issue")

@@ -276,6 +276,13 @@ def not_test():
     return ~F.coalesce(F.col("is_test_order"), F.lit(False))
 
 
+def before_returns(amount: str):
+    """The part of a line's amount that is due for the units not refused, in exact decimals."""
+    ordered = F.col("units_ordered").cast("decimal(10,0)")
+    taken = (F.col("units_ordered") - F.col("units_rejected")).cast("decimal(10,0)")
+    return F.when(ordered == 0, F.lit(0)).otherwise(F.col(amount).cast(MONEY) * taken / ordered).cast("decimal(28,10)")
+
+
 def daily_sales(fact: DataFrame) -> DataFrame:
     """Received, kept, non-test lines per delivered date and SKU."""
     sales = fact.filter((F.col("is_test_order") == F.lit(False)) & is_sale())

@@ -179,7 +179,9 @@ def availability_history(days: DataFrame, products: DataFrame, runs: DataFrame,
                           F.lit(False))
     full_run_known = full_run & F.col("is_demand_known")
     x = x.withColumn("__full_run_units", F.when(full_run_known, F.col("units_ordered")).otherwise(0).cast("bigint"))
-    colourway_day = Window.partitionBy("date_day", "model_colour_code")
+    # SKUs without a colourway have no sum to share, so they need not meet in one task.
+    alone = F.when(F.col("model_colour_code").isNull(), F.col("sku"))
+    colourway_day = Window.partitionBy("date_day", "model_colour_code", alone)
     mcc_units = F.when(F.col("model_colour_code").isNull(), F.col("__full_run_units")).otherwise(
         F.sum("__full_run_units").over(colourway_day))
     return x.select(

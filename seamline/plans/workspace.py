@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from seamline.config import Params
 from seamline.plans import demand, dimensions, economics, inventory, staging
 from seamline.session import new_run_dir
+from seamline.sources.declared import table_files
 from seamline.sources.sinks import publish
 
 RAW_TABLES = ["orders_stats", "business_orders", "goods_realization", "stock_reports", "offer_mappings",
@@ -32,15 +33,14 @@ _workspaces: dict = {}
 
 
 def workspace(spark: SparkSession, source_dir: str, params: Params | None = None) -> "Workspace":
-    """The workspace of ``source_dir`` for this Spark application (created once)."""
+    """The workspace of ``source_dir`` for this Spark application, made anew once a table of the folder changes."""
     params = params or Params()
     key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), params)
+    version = table_files(spark, source_dir)
     with _lock:
-        ws = _workspaces.get(key)
-        if ws is None:
-            ws = Workspace(spark, source_dir, params)
-            _workspaces[key] = ws
-        return ws
+        if key not in _workspaces or _workspaces[key][0] != version:
+            _workspaces[key] = version, Workspace(spark, source_dir, params)
+        return _workspaces[key][1]
 
 
 def reset_workspaces() -> None:
