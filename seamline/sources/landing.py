@@ -15,6 +15,9 @@ Readers (``read_raw_table``) only see runs that the ledger names, so a run
 that stopped midway is invisible and its files are landed again next time,
 once.
 
+A JSONL file is read line by line, so that Spark can split a large one over many tasks. A CSV
+file may hold line ends within its cells, so each is parsed whole.
+
 Parsing uses the standard library inside Arrow-batched ``mapInPandas`` tasks:
 a JSON value that is itself an object or array is kept as JSON text in the
 exporter's own serialisation, which Spark's JSON reader would re-format.
@@ -29,6 +32,7 @@ import json
 import re
 import sys
 import uuid
+from functools import reduce
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -92,7 +96,7 @@ def parse_csv(content: str):
 
 
 def _parse_files(batches):
-    """mapInPandas body: one input row per file (path, content) -> one output row per record.
+    """mapInPandas body: one input row per file or JSONL line -> one output row per record.
 
     A header-only file yields one row whose record lists its column names,
     so the file still adds its columns to the table.
@@ -114,13 +118,16 @@ def _parse_files(batches):
         yield pd.DataFrame({"source_file": out_files, "record": out_records})
 
 
+def relative_path(landing_root: str):
+    """The column path, relative to ``landing_root``."""
+    root = landing_root.rstrip("/").split(":", 1)[-1].rstrip("/")
+    return F.regexp_extract(F.col("path"), r"^.*?" + re.escape(root) + r"/(.*)$", 1)
+
+
 def list_files(spark: SparkSession, landing_root: str) -> DataFrame:
     """Every JSONL or CSV file under ``landing_root`` with its path relative to it."""
-    root = landing_root.rstrip("/")
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-             .select("path"))
-    rel = F.regexp_extract(F.col("path"), r"^.*?" + re.escape(root.split(":", 1)[-1].rstrip("/")) + r"/(.*)$", 1)
-    return files.select("path", rel.alias("source_file")).filter(
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_root.rstrip("/"))
+    return files.select("path", relative_path(landing_root).alias("source_file")).filter(
         F.col("source_file").endswith(".jsonl") | F.col("source_file").endswith(".csv"))
 
 
@@ -141,7 +148,7 @@ def table_name_col(source_file):
 
 
 def land_batch(spark: SparkSession, files: DataFrame, raw_root: str, loaded_at: str, run_id: str) -> DataFrame:
-    """Parse ``files`` (path, source_file, content) and append them to the raw tables of ``raw_root``.
+    """Parse ``files`` (source_file, content) and append them to the raw tables of ``raw_root``.
 
     Returns the ledger rows written (one per landed file); writing them is the commit.
     """
@@ -187,10 +194,19 @@ def land_new_files(spark: SparkSession, landing_root: str, raw_root: str, loaded
     listing = list_files(spark, landing_root)
     new = listing.join(read_ledger(spark, raw_root).select("source_file"), "source_file", "left_anti")
     # One path per new file; only these are opened. Characters that would act as a pattern are escaped.
-    paths = [re.sub(r"([{}\[\]*?\\])", r"\\\1", r["path"]) for r in new.select("path").collect()]
-    if not paths:
+    found = new.select("path").collect()
+    if not found:
         return spark.createDataFrame([], "table_name string, source_file string, rows_landed bigint")
-    files = spark.read.format("binaryFile").load(paths).select("path", "content").join(new, "path")
+    paths = [re.sub(r"([{}\[\]*?\\])", r"\\\1", r["path"]) for r in found]
+    by_line, whole = ([p for p in paths if p.endswith(".csv") == csv_file] for csv_file in (False, True))
+    parts = []
+    if by_line:
+        # Here the path comes percent-encoded, with a plus sign as itself.
+        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+        parts.append(spark.read.text(by_line, lineSep="\n").select(path.alias("path"), F.col("value").cast("binary").alias("content")))
+    if whole:
+        parts.append(spark.read.format("binaryFile").load(whole).select("path", "content"))
+    files = reduce(DataFrame.union, parts).select(relative_path(landing_root).alias("source_file"), "content")
     return land_batch(spark, files, raw_root, stamp, run_id)
 
 

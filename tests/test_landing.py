@@ -74,3 +74,21 @@ def test_records_end_at_line_feeds_only_and_landed_files_stay_closed(spark):
     write(landing, "orders_stats/a/two [x].jsonl", records({"id": "3"}))
     assert [r["source_file"] for r in land_new_files(spark, landing, raw).collect()] == ["orders_stats/a/two [x].jsonl"]
     assert {r["ID"]: r["NAME"] for r in read_raw_table(spark, raw, "ORDERS_STATS").collect()} == {"1": "a\u2028b\u0085c", "2": "d", "3": None}
+
+
+def test_a_large_file_is_split_over_tasks(spark):
+    landing, raw = tempfile.mkdtemp(prefix="seamline-landing-"), tempfile.mkdtemp(prefix="seamline-raw-")
+    # made-up rows
+    write(landing, "orders_stats/a b%20+c/all.jsonl", records(*({"id": str(i), "name": "x" * 100} for i in range(2000))))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50k")
+    try:
+        landed = {r["source_file"]: r["rows_landed"] for r in land_new_files(spark, landing, raw).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert landed == {"orders_stats/a b%20+c/all.jsonl": 2000}
+    orders = read_raw_table(spark, raw, "ORDERS_STATS")
+    assert orders.select(F.countDistinct("ID")).first()[0] == 2000
+    # each task that parsed a part of the file wrote a file of its own
+    assert len(orders.inputFiles()) > 1
+    assert land_new_files(spark, landing, raw).count() == 0
