@@ -13,47 +13,61 @@ from pyspark.sql import functions as F
 
 from seamline.llm.common import stored
 
-#: A key holds a dimension's value, then a hash of the text, then one of the id, so that a cut leaves equal texts
-#: together unless they outweigh the tolerance.
+#: A key holds a dimension's value, then a hash of the text, then one of the id, so that equal texts lie together.
 VALUE_BITS, TEXT_BITS, ID_BITS = 20, 20, 20
 KEY_BITS = VALUE_BITS + TEXT_BITS + ID_BITS
 #: Each pass narrows the cut by so many bits, until the cell that holds it weighs less than this part of a shard.
 CELL_BITS, TOLERANCE = 10, 0.002
+#: Where a cut meets equal texts that weigh more than this part of a shard, they go to one side as a whole and the cut
+#: is sought again among the others, at most so many times.
+HEAVY, RETRIES = 0.02, 4
 #: Rows numbered by one task within a shard, roughly.
 SLOT_ROWS = 20_000
 
 
-def keys(dimension: str) -> Column:
-    """The position of a row along a dimension that is scaled to 0..1."""
-    value = F.floor(F.col(dimension) * ((1 << VALUE_BITS) - 1)).cast("long")
-    return F.shiftleft(value, TEXT_BITS + ID_BITS) + F.col("tie")
+def keys(widest: dict[int, str], aside: dict[tuple[int, int], int]) -> Column:
+    """The position of a row along its node's widest dimension, which is scaled to 0..1. ``aside`` has new positions for
+    texts that a cut must not divide, by node and position without the id's bits."""
+    def along(dimension: str) -> Column:
+        value = F.floor(F.col(dimension) * ((1 << VALUE_BITS) - 1)).cast("long")
+        return F.shiftleft(value, TEXT_BITS + ID_BITS) + F.col("tie")
 
+    key = F.coalesce(*(F.when(F.col("dimension") == d, along(d)) for d in sorted(set(widest.values()))))
+    moved = [F.when((F.col("node") == node) & (F.shiftright(key, ID_BITS) == text), F.lit(to)) for (node, text), to in aside.items()]
+    return F.coalesce(*moved, key)
 
-def cut_nodes(rows: DataFrame, nodes: dict[int, tuple[int, float]], widest: dict[int, str]) -> dict[int, int]:
-    """For each node the key below which its rows go left; ``nodes`` has the bytes that shall lie left of the cut, and
-    the bytes by which it may miss."""
-    session, found = rows.sparkSession, {}
-    low = {node: (0, 0) for node in nodes}  # the start of the cell that holds the cut, the bytes before it
-    for shift in range(KEY_BITS - CELL_BITS, -1, -CELL_BITS):
-        table = F.broadcast(session.createDataFrame(
-            [(n, widest[n], low[n][0], float(nodes[n][0] - low[n][1])) for n in low], "node long, dimension string, low long, wanted double"))
-        key = F.coalesce(*(F.when(F.col("dimension") == d, keys(d)) for d in sorted(set(widest.values()))))
-        cells = (rows.join(table, "node").withColumn("cell", F.shiftright(key - F.col("low"), shift))
-                 .where(f"cell between 0 and {(1 << CELL_BITS) - 1}")
-                 .groupBy("node", "wanted", "cell").agg(F.sum("size").alias("bytes")))
-        before = F.sum("bytes").over(Window.partitionBy("node").orderBy("cell")) - F.col("bytes")
-        at = (cells.withColumn("before", before).where(F.col("before") <= F.col("wanted")).groupBy("node")
-              .agg(F.max(F.struct("cell", "before", "bytes", "wanted")).alias("at")).select("node", "at.*").collect())
-        for r in at:
-            start, node = low[r["node"]][0] + (r["cell"] << shift), r["node"]
-            low[node] = start, low[node][1] + r["before"]
-            if r["bytes"] <= nodes[node][1] or not shift:
+
+def cut_nodes(rows: DataFrame, nodes: dict[int, tuple[float, float]], widest: dict[int, str], shard: float
+              ) -> tuple[dict[int, int], dict[tuple[int, int], int]]:
+    """For each node the key below which its rows go left, and the texts set aside as ``keys`` takes them. ``nodes`` has
+    the bytes that shall lie left and right of the cut, ``shard`` the bytes of a shard."""
+    session, found, aside = rows.sparkSession, {}, {}
+    for attempt in range(RETRIES + 1):
+        low = {node: (0, 0) for node in nodes if node not in found}  # the start of the cell that holds the cut, the bytes before it
+        for shift in range(KEY_BITS - CELL_BITS, -1, -CELL_BITS):
+            if not low:
+                break
+            table = F.broadcast(session.createDataFrame(
+                [(n, widest[n], low[n][0], float(nodes[n][0] - low[n][1])) for n in low], "node long, dimension string, low long, wanted double"))
+            cells = (rows.join(table, "node").withColumn("cell", F.shiftright(keys(widest, aside) - F.col("low"), shift))
+                     .where(f"cell between 0 and {(1 << CELL_BITS) - 1}")
+                     .groupBy("node", "wanted", "cell").agg(F.sum("size").alias("bytes")))
+            before = F.sum("bytes").over(Window.partitionBy("node").orderBy("cell")) - F.col("bytes")
+            at = (cells.withColumn("before", before).where(F.col("before") <= F.col("wanted")).groupBy("node")
+                  .agg(F.max(F.struct("cell", "before", "bytes", "wanted")).alias("at")).select("node", "at.*").collect())
+            for r in at:
+                node, start = r["node"], low[r["node"]][0] + (r["cell"] << shift)
+                low[node] = start, low[node][1] + r["before"]
                 nearer_end = r["wanted"] - r["before"] > r["bytes"] / 2
-                found[node] = start + (1 << shift) * nearer_end
-                del low[node]
-        if not low:
-            break
-    return found
+                one_text, (left, right) = shift == ID_BITS and r["bytes"] <= max(nodes[node]), nodes[node]
+                if one_text and r["bytes"] > HEAVY * shard and attempt < RETRIES and (node, start >> ID_BITS) not in aside:
+                    goes_left = r["bytes"] <= left and (nearer_end or r["bytes"] > right)
+                    aside[node, start >> ID_BITS] = 0 if goes_left else (1 << KEY_BITS) - 1
+                    del low[node]
+                elif r["bytes"] <= TOLERANCE * shard or one_text or not shift:
+                    found[node] = start + (1 << shift) * nearer_end
+                    del low[node]
+    return found, aside
 
 
 def kd_tree_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int, id_col: str = "doc_id",
@@ -61,8 +75,8 @@ def kd_tree_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int,
     """Put every row into one of ``shards`` shards of near equal bytes.
 
     ``dimensions`` are numeric columns over ``docs``; a null value counts as the smallest. A row's size is its text's
-    UTF-8 bytes (null: none) plus one. Equal texts with equal dimensions stay together unless that would make shards
-    uneven; repeated rows of one id and text always do. A row without an id is sharded like any other. An empty table
+    UTF-8 bytes (null: none) plus one. Equal texts with equal dimensions stay together unless they outweigh
+    the shards on either side of a cut; repeated rows of one id and text always do. A row without an id is sharded like any other. An empty table
     gives no rows. Columns: the id, size, text_crc32, shard, slot (gapless from 0 within the shard).
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -81,14 +95,14 @@ def kd_tree_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int,
         spans = rows.where(F.col("node").isin(wide)).groupBy("node").agg(
             F.sum("size").alias("bytes"), *((F.max(n) - F.min(n)).alias(n) for n in names)).collect()
         widest = {r["node"]: max(names, key=lambda n, r=r: r[n]) for r in spans}
-        cuts = cut_nodes(rows, {r["node"]: (r["bytes"] * (width[r["node"]] // 2) / width[r["node"]], target * TOLERANCE) for r in spans}, widest)
+        shares = {r["node"]: width[r["node"]] // 2 / width[r["node"]] for r in spans}
+        cuts, aside = cut_nodes(rows, {r["node"]: (r["bytes"] * shares[r["node"]], r["bytes"] * (1 - shares[r["node"]])) for r in spans}, widest, target)
         for node in wide:
             left = width[node] // 2
             width[node + left], width[node] = width[node] - left, left
         if cuts:
             moves = rows.sparkSession.createDataFrame([(n, widest[n], cut, width[n]) for n, cut in cuts.items()], "node long, dimension string, cut long, step long")
-            key = F.coalesce(*(F.when(F.col("dimension") == d, keys(d)) for d in sorted(set(widest.values()))))
-            moved = F.col("node") + F.when(key >= F.col("cut"), F.col("step")).otherwise(0)
+            moved = F.col("node") + F.when(keys(widest, aside) >= F.col("cut"), F.col("step")).otherwise(0)
             rows = stored(rows.join(F.broadcast(moves), "node", "left").withColumn("node", F.coalesce(moved, "node")).drop("dimension", "cut", "step"), "nodes")
     part = F.pmod(F.xxhash64("id", "text_crc32"), F.lit(max(1, ends["rows"] // shards // SLOT_ROWS)))
     rows = rows.withColumn("part", part)

@@ -116,3 +116,17 @@ def test_shards_have_near_equal_bytes(spark):
         assert set(size) == set(range(shards)) and max(size.values()) - min(size.values()) < 0.03 * sum(size.values()) / shards
         assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert kd_tree_shards(documents(spark, []), {"size": F.length("text")}, 8).count() == 0
+
+
+def test_shards_keep_equal_texts_together(spark):
+    """Groups of copies weigh up to a third of a shard, and one more than a shard."""
+    copies = [prose(i, 60) for i in range(12)]
+    rows = [(i, prose(i, 20 + i % 90)) for i in range(1000, 3000)] + [(10_000 + i, copies[i % 12]) for i in range(12 * 60)]
+    rows += [(20_000 + i, prose(13, 60)) for i in range(500)]
+    size, shards = Counter(), defaultdict(set)
+    for r in kd_tree_shards(documents(spark, rows), {"size": F.length("text"), "half": F.crc32("text") % 2}, 8).collect():
+        size[r["shard"]] += r["size"]
+        shards[r["text_crc32"]].add(r["shard"])
+    assert max(size.values()) - min(size.values()) < 0.05 * sum(size.values()) / 8
+    heavy = zlib.crc32(prose(13, 60).encode())
+    assert all(len(found) == 1 for text, found in shards.items() if text != heavy) and len(shards[heavy]) <= 3
