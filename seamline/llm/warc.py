@@ -42,7 +42,7 @@ def record(page: object, url: str | None, payload: bytes, date: str, refers_to:
     block = http + payload if refers_to is None else http
     headers = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": f"<{RECORD_ID}{quote(str(page))}>",
+        "WARC-Record-ID": f"<{RECORD_ID}{'' if page is None else quote(str(page))}>",
         "WARC-Date": date,
         "WARC-Target-URI": LINE_ENDS.sub(" ", url or ""),
         "WARC-Payload-Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}",
@@ -63,10 +63,10 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
 
     ``date`` is the capture time that all records state. Null html is an empty payload, a null url leaves out the
     target. Of rows with equal payloads of REVISIT_BYTES or more, the one with the smallest id is the response; of
-    repeated rows with that id, the first. Rows without an id are left out, as a record must have one. Other columns
-    are not read. An empty table writes no files.
+    repeated rows with that id, the first. Rows without an id are written with an empty name; where no row with an id has
+    their payload, all are responses. Other columns are not read. An empty table writes no files.
     """
-    rows = pages.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), text_of(html_col).alias("html"))
+    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), text_of(html_col).alias("html"))
     refers = first_pages(rows)
     # References travel in the same shuffle as the pages and sort just before them.
     both = (rows.select("id", F.lit(1).alias("part"), "url", "html", F.lit(None).cast("string").alias("digest"), F.lit(None).cast(rows.schema["id"].dataType).alias("refers_to"))
@@ -142,7 +142,7 @@ def read_archives(manifest: DataFrame) -> DataFrame:
             digest, revisit = fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields["WARC-Type"] == "revisit"
             if not revisit and hashlib.sha256(payload).hexdigest() != digest:
                 raise ValueError(f"{fields['WARC-Record-ID']}: the payload differs from its digest")
-            page = lambda name: unquote(fields[name][1:-1].removeprefix(RECORD_ID)) if name in fields else None
+            page = lambda name: unquote(fields[name][1:-1].removeprefix(RECORD_ID)) or None if name in fields else None
             yield (page("WARC-Record-ID"), page("WARC-Refers-To"), fields["WARC-Type"], fields.get("WARC-Target-URI"),
                    int(header(head.decode().split("\r\n")[1:])["Content-Length"]), digest, None if revisit else payload)
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 
 from seamline.llm.url_templates import judge_urls
 from seamline.llm.warc import read_archives, write_archives
@@ -54,4 +55,8 @@ def test_archives_round_trip(spark, tmp_path):
     revisits = sorted((r["record_id"], r["refers_to"]) for r in records if r["record_type"] == "revisit")
     assert revisits == [("5", "3"), ("7", "7"), ("9", "3")]
     assert all(payloads[str(k)] == (h or "") for k, _, h in rows if str(k) in payloads)
+    unnamed = spark.createDataFrame([(None, "u", long), (None, "v", other), (None, "v", other), (3, "w", long)], "page_id long, url string, html string")
+    records = read_archives(write_archives(unnamed, f"{tmp_path}/unnamed", "2025-01-01T00:00:00Z")).collect()
+    assert Counter((r["record_id"], r["record_type"], r["refers_to"]) for r in records) == {
+        (None, "response", None): 2, (None, "revisit", "3"): 1, ("3", "response", None): 1}
     assert read_archives(write_archives(pages.limit(0), f"{tmp_path}/none", "2025-01-01T00:00:00Z")).count() == 0
