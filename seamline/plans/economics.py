@@ -9,6 +9,8 @@ which reuse the shuffle of the join on the same key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,29 +111,41 @@ def order_fee_pivot(fees: DataFrame) -> DataFrame:
     )
 
 
-def fee_allocation(lines: DataFrame, fee_pivot: DataFrame) -> DataFrame:
-    """Order fees split over lines pro rata to the buyer price (units for a free order)."""
+def with_fees(lines: DataFrame, fee_pivot: DataFrame) -> DataFrame:
+    """Add each line's part of its order's fees, pro rata to the buyer price (units for a free order)."""
     per_order = Window.partitionBy("order_id")
-    with_fees = lines.select("order_id", "line_index", "price_buyer_total", "units_ordered") \
-        .join(fee_pivot, "order_id", "left")
+    with_fees = lines.join(fee_pivot, "order_id", "left")
     priced = F.sum(F.coalesce(F.col("price_buyer_total"), F.lit(0))).over(per_order) > 0
     weighted = with_fees.withColumn(
         "__weight",
         F.when(priced, to_cents(F.coalesce(F.col("price_buyer_total"), F.lit(0))))
         .otherwise(F.coalesce(F.col("units_ordered"), F.lit(0)).cast("decimal(38,0)")))
-    allocated = allocate_pro_rata(
+    return allocate_pro_rata(
         weighted, "order_id", "__weight",
         [F.col("price_buyer_total").desc_nulls_last(), F.col("line_index").asc()],
-        FEE_AMOUNTS)
-    return allocated.select("order_id", "line_index", *FEE_AMOUNTS)
+        FEE_AMOUNTS).drop("__weight")
+
+
+def fee_allocation(lines: DataFrame, fee_pivot: DataFrame) -> DataFrame:
+    """Order fees split over lines."""
+    priced = lines.select("order_id", "line_index", "price_buyer_total", "units_ordered")
+    return with_fees(priced, fee_pivot).select("order_id", "line_index", *FEE_AMOUNTS)
 
 
-def line_outcomes(lines: DataFrame, orders: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Order context, finality, delivered units and the six-way line status."""
-    joined = (lines.select("order_id", "line_index", "sku", "units_ordered")
+def line_outcomes(lines: DataFrame, orders: DataFrame, rollup: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Order context, finality, delivered units and the six-way line status; ``carried`` columns of lines stay.
+
+    Events are looked up in one map per order, so that lines are shuffled by order alone.
+    """
+    measures = [c for c in rollup.columns if c not in ("order_id", "line_index")]
+    events = rollup.groupBy("order_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("line_index", F.struct(*measures)))).alias("__events"))
+    joined = (lines.select("order_id", "line_index", "sku", "units_ordered", *carried)
               .join(orders.select("order_id", "order_status", "is_test_order", "status_updated_at", "ordered_date"),
                     "order_id", "left")
-              .join(rollup, ["order_id", "line_index"], "left"))
+              .join(events, "order_id", "left")
+              .withColumn("__events", F.try_element_at("__events", F.col("line_index")))
+              .select("*", "__events.*"))
     status = F.col("order_status")
     ordered = F.col("units_ordered")
     rej = F.coalesce(F.col("units_rejected"), F.lit(0)).cast("bigint")
@@ -154,18 +168,17 @@ def line_outcomes(lines: DataFrame, orders: DataFrame, rollup: DataFrame) -> Dat
         "status_updated_at", "ordered_date",
         F.coalesce(F.col("units_rejected_defect"), F.lit(0)).cast("bigint").alias("units_rejected_defect"),
         F.coalesce(F.col("units_returned_defect"), F.lit(0)).cast("bigint").alias("units_returned_defect"),
-        "rejected_date", "returned_date", "returned_stock_type",
+        "rejected_date", "returned_date", "returned_stock_type", *carried,
     )
 
 
-def loss_attribution(outcomes: DataFrame, business_orders: DataFrame, reasons: DataFrame) -> DataFrame:
-    """Whether each line's order was partly kept, and the reason refused units came back."""
+def with_losses(outcomes: DataFrame, business_orders: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Add whether each line's order was partly kept, and the reason refused units came back."""
     per_order = Window.partitionBy("order_id")
     partly_kept = ((F.sum("units_delivered").over(per_order) > 0) & (F.sum("units_rejected").over(per_order) > 0))
     in_feed = business_orders.select("order_id", F.lit(True).alias("__in_feed"))
     why = reasons.select("order_id", "cancellation_reason", "is_reason_inferred")
-    joined = (outcomes.select("order_id", "line_index", "units_rejected", "units_delivered")
-              .withColumn("is_order_partly_kept", partly_kept)
+    joined = (outcomes.withColumn("is_order_partly_kept", partly_kept)
               .join(in_feed, "order_id", "left")
               .join(why, "order_id", "left"))
     none = F.col("units_rejected") == 0
@@ -175,10 +188,16 @@ def loss_attribution(outcomes: DataFrame, business_orders: DataFrame, reasons: D
               .when(missing, "not_in_source").otherwise(F.coalesce(F.col("cancellation_reason"), F.lit("unknown"))))
     inferred = (F.when(none, F.lit(None).cast("boolean")).when(kept, F.lit(False))
                 .when(missing, F.lit(None).cast("boolean")).otherwise(F.col("is_reason_inferred")))
-    return joined.select("order_id", "line_index", "units_rejected", "is_order_partly_kept",
+    return joined.select(*outcomes.columns, "is_order_partly_kept",
                          reason.alias("loss_reason"), inferred.alias("loss_reason_is_inferred"))
 
 
+def loss_attribution(outcomes: DataFrame, business_orders: DataFrame, reasons: DataFrame) -> DataFrame:
+    """Why each line was lost."""
+    return with_losses(outcomes, business_orders, reasons).select(
+        "order_id", "line_index", "units_rejected", "is_order_partly_kept", "loss_reason", "loss_reason_is_inferred")
+
+
 def delivered_date(outcomes: DataFrame, params: Params = Params()) -> DataFrame:
     return outcomes.withColumn(
         "delivered_date",
@@ -186,26 +205,32 @@ def delivered_date(outcomes: DataFrame, params: Params = Params()) -> DataFrame:
                business_date("status_updated_at", params.business_utc_offset_hours)))
 
 
-def line_cost_as_of(outcomes: DataFrame, costs: DataFrame, params: Params = Params()) -> DataFrame:
-    """Each line with the cost version valid on its Moscow delivery date.
+def with_costs(outcomes: DataFrame, costs: DataFrame, params: Params = Params()) -> DataFrame:
+    """Add the delivery date in Moscow and the cost version valid on it.
 
     An equi-join on SKU with the validity range as a residual condition; lines
     without a match keep NULL cost fields, lines matching several versions
     repeat (a check reports them). AQE's skew handling splits the one SKU that
     carries a tenth of all lines.
     """
-    dated = delivered_date(outcomes, params).select("order_id", "line_index", "sku", "delivered_date")
+    dated = delivered_date(outcomes, params)
     c = costs.select(F.col("sku").alias("__csku"), F.col("valid_from").alias("cost_valid_from"),
                      F.col("valid_to").alias("__valid_to"), "unit_cost", "cost_basis",
                      F.col("is_estimate").alias("__is_estimate"))
     cond = ((dated["sku"] == c["__csku"]) & (dated["delivered_date"] >= c["cost_valid_from"])
             & (c["__valid_to"].isNull() | (dated["delivered_date"] <= c["__valid_to"])))
     return dated.join(c, cond, "left").select(
-        "order_id", "line_index", "sku", "delivered_date", "cost_valid_from", "unit_cost", "cost_basis",
+        *dated.columns, "cost_valid_from", "unit_cost", "cost_basis",
         F.when(F.col("__csku").isNull(), F.lit(False)).otherwise(F.coalesce(F.col("__is_estimate"), F.lit(False)))
         .alias("is_cost_estimate"))
 
 
+def line_cost_as_of(outcomes: DataFrame, costs: DataFrame, params: Params = Params()) -> DataFrame:
+    """Each line with its cost version."""
+    return with_costs(outcomes.select("order_id", "line_index", "sku", "order_status", "status_updated_at"), costs,
+                      params).drop("order_status", "status_updated_at")
+
+
 def line_margin_columns(df: DataFrame) -> DataFrame:
     """Price, revenue on receipt, cost of goods and contribution margin.
 
@@ -229,20 +254,19 @@ def line_margin_columns(df: DataFrame) -> DataFrame:
         (F.col("revenue") - F.col("fee_total") - F.col("cogs")).cast(MONEY).alias("contribution_margin"))
 
 
-def order_line_fact(lines: DataFrame, outcomes: DataFrame, attribution: DataFrame, allocation: DataFrame,
-                    costed: DataFrame) -> DataFrame:
-    """Every staged line with outcome, loss reason, allocated fees, cost version and margin."""
-    keys = ["order_id", "line_index"]
-    base = (outcomes
-            .join(lines.select(*keys, "price_buyer_total", "price_marketplace_total", "price_buyer_per_item",
-                               "warehouse_id"), keys, "left")
-            .join(attribution.select(*keys, "is_order_partly_kept", "loss_reason", "loss_reason_is_inferred"),
-                  keys, "left")
-            .join(allocation, keys, "left")
-            .join(costed.select(*keys, "delivered_date", "cost_valid_from", "unit_cost", "cost_basis",
-                                "is_cost_estimate"), keys, "left"))
+def order_line_fact(lines: DataFrame, orders: DataFrame, rollup: DataFrame, business_orders: DataFrame,
+                    reasons: DataFrame, fee_pivot: DataFrame, costs: DataFrame, params: Params = Params()) -> DataFrame:
+    """Every staged line with outcome, loss reason, allocated fees, cost version and margin.
+
+    The columns are added one group after another to lines that are shuffled by order once; only the cost version,
+    which is joined last, needs them by SKU.
+    """
+    outcomes = line_outcomes(lines, orders, rollup, ["price_buyer_total", "price_marketplace_total",
+                                                     "price_buyer_per_item", "warehouse_id"])
+    base = with_fees(with_losses(outcomes, business_orders, reasons), fee_pivot)
+    base = with_costs(base, costs, params)
     base = base.select(*[c for c in base.columns if c not in FEE_AMOUNTS],
-                       *[F.coalesce(F.col(a), F.lit(0).cast(MONEY)).alias(a) for a in FEE_AMOUNTS])
+                       *[F.coalesce(F.col(a), F.lit(0).cast(MONEY)).cast(MONEY).alias(a) for a in FEE_AMOUNTS])
     fact = line_margin_columns(base)
     return fact.withColumn("order_line_key", surrogate_key("order_id", "line_index"))
 

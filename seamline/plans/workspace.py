@@ -200,8 +200,9 @@ class Workspace:
     @memo
     def order_line_fact_fresh(self) -> DataFrame:
         """The order-line fact as a lazy plan (not stored)."""
-        return economics.order_line_fact(self.order_lines_staged(), self.line_outcomes(), self.loss_attribution(),
-                                         self.fee_allocation(), self.line_cost_as_of())
+        return economics.order_line_fact(
+            self.order_lines_staged(), self.orders_latest(), self.line_event_rollup(), self.business_orders_staged(),
+            self.cancellation_reasons(), self.order_fee_pivot(), self.unit_costs_staged(), self.params)
 
     @memo
     def order_line_fact(self) -> DataFrame:
