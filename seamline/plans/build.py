@@ -118,8 +118,9 @@ def landed_workspace(spark, raw_dir: str, lookup_dir: str, params=None):
     return Workspace(spark, raw_dir, params, tables=tables)
 
 
-def nightly_build_from_files(spark, landing_dir: str, raw_dir: str, lookup_dir: str, params=None) -> DataFrame:
+def nightly_build_from_files(spark, landing_dir: str, raw_dir: str, lookup_dir: str, params=None,
+                             loaded_at=None) -> DataFrame:
     """Land the export files not yet landed, then run :func:`nightly_build` over the landed tables."""
     from seamline.sources.landing import land_new_files
-    land_new_files(spark, landing_dir, raw_dir).count()
+    land_new_files(spark, landing_dir, raw_dir, loaded_at)
     return nightly_build(landed_workspace(spark, raw_dir, lookup_dir, params))

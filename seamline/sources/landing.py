@@ -43,7 +43,7 @@ from pyspark.sql import functions as F
 # means workers need only the standard library and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LEDGER_SCHEMA = "table_name string, source_file string, rows_landed bigint, loaded_at string, run_id string"
+LEDGER_SCHEMA = "table_name string, source_file string, rows_landed bigint, loaded_at string, run_id string, replaces boolean"
 PARSED_SCHEMA = "source_file string, record string"
 _NON_ALNUM = re.compile(r"[^0-9A-Za-z]+")
 
@@ -147,9 +147,12 @@ def table_name_col(source_file):
     return F.upper(F.regexp_replace(first, "[^0-9A-Za-z]+", "_"))
 
 
-def land_batch(spark: SparkSession, files: DataFrame, raw_root: str, loaded_at: str, run_id: str) -> DataFrame:
+def land_batch(spark: SparkSession, files: DataFrame, raw_root: str, loaded_at: str, run_id: str,
+               replaces: bool = False) -> DataFrame:
     """Parse ``files`` (source_file, content) and append them to the raw tables of ``raw_root``.
 
+    With ``replaces`` they take the place of all rows that earlier runs landed in these tables.
+
     Returns the ledger rows written (one per landed file); writing them is the commit.
     """
     raw_root = raw_root.rstrip("/")
@@ -178,7 +181,8 @@ def land_batch(spark: SparkSession, files: DataFrame, raw_root: str, loaded_at:
                         .groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_landed")), "source_file", "left")
                   .select(table_name_col("source_file").alias("table_name"),
                           "source_file", F.coalesce(F.col("rows_landed"), F.lit(0)).cast("bigint").alias("rows_landed"),
-                          F.lit(loaded_at).alias("loaded_at"), F.lit(run_id).alias("run_id")))
+                          F.lit(loaded_at).alias("loaded_at"), F.lit(run_id).alias("run_id"),
+                          F.lit(replaces).alias("replaces")))
         ledger.coalesce(1).write.mode("overwrite").parquet(f"{raw_root}/_ledger/{run_id}")
     finally:
         parsed.unpersist()
@@ -186,13 +190,20 @@ def land_batch(spark: SparkSession, files: DataFrame, raw_root: str, loaded_at:
         "table_name", "source_file", "rows_landed")
 
 
-def land_new_files(spark: SparkSession, landing_root: str, raw_root: str, loaded_at: dt.datetime | None = None
-                   ) -> DataFrame:
-    """Land every file under ``landing_root`` not yet in the ledger; return one row per landed file."""
+def land_new_files(spark: SparkSession, landing_root: str, raw_root: str, loaded_at: dt.datetime | None = None,
+                   reload: str | None = None) -> DataFrame:
+    """Land every file under ``landing_root`` not yet in the ledger; return one row per landed file.
+
+    ``reload`` names a raw table to make anew from all its files instead; other tables are left alone. Readers see the
+    old rows until the new ones are committed.
+    """
     stamp = (loaded_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
     run_id = uuid.uuid4().hex[:12]
     listing = list_files(spark, landing_root)
-    new = listing.join(read_ledger(spark, raw_root).select("source_file"), "source_file", "left_anti")
+    if reload:
+        new = listing.where(table_name_col("source_file") == reload)
+    else:
+        new = listing.join(read_ledger(spark, raw_root).select("source_file"), "source_file", "left_anti")
     # One path per new file; only these are opened. Characters that would act as a pattern are escaped.
     found = new.select("path").collect()
     if not found:
@@ -207,15 +218,18 @@ def land_new_files(spark: SparkSession, landing_root: str, raw_root: str, loaded
     if whole:
         parts.append(spark.read.format("binaryFile").load(whole).select("path", "content"))
     files = reduce(DataFrame.union, parts).select(relative_path(landing_root).alias("source_file"), "content")
-    return land_batch(spark, files, raw_root, stamp, run_id)
+    return land_batch(spark, files, raw_root, stamp, run_id, replaces=bool(reload))
 
 
 def read_raw_table(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
-    """A raw table as committed: the union of the run folders named in the ledger, schemas merged."""
+    """A raw table as committed: the run folders named in the ledger since its last reload, schemas merged."""
     raw_root = raw_root.rstrip("/")
-    runs = read_ledger(spark, raw_root).filter(F.col("table_name") == table).select("run_id").distinct()
+    runs = read_ledger(spark, raw_root).filter(F.col("table_name") == table).groupBy("run_id").agg(
+        F.max("loaded_at").alias("loaded_at"), F.max("replaces").alias("replaces"))
     # One row per landing run: bounded by the number of runs, not by the data.
-    paths = [f"{raw_root}/{table}/run={r[0]}" for r in runs.collect()]
+    runs = sorted(runs.collect(), key=lambda r: (r["loaded_at"], bool(r["replaces"])))
+    first = max((i for i, r in enumerate(runs) if r["replaces"]), default=0)
+    paths = [f"{raw_root}/{table}/run={r['run_id']}" for r in runs[first:]]
     if not paths:
         raise ValueError(f"raw table {table} has no landed rows under {raw_root}")
     return spark.read.option("mergeSchema", "true").parquet(*paths)

@@ -92,3 +92,20 @@ def test_a_large_file_is_split_over_tasks(spark):
     # each task that parsed a part of the file wrote a file of its own
     assert len(orders.inputFiles()) > 1
     assert land_new_files(spark, landing, raw).count() == 0
+
+
+def test_reload_makes_one_table_anew(spark):
+    landing, raw = tempfile.mkdtemp(prefix="seamline-landing-"), tempfile.mkdtemp(prefix="seamline-raw-")
+    # made-up rows
+    write(landing, "orders_stats/a/one.jsonl", records({"id": "1"}, {"id": "2"}))
+    write(landing, "warehouses/a/w.jsonl", records({"id": "7"}))
+    land_new_files(spark, landing, raw)
+    write(landing, "orders_stats/a/one.jsonl", records({"id": "1", "status": "DELIVERED"}))
+    write(landing, "orders_stats/b/two.jsonl", records({"id": "3"}))
+    assert land_new_files(spark, landing, raw, reload="ORDERS_STATS").count() == 2
+    orders = lambda: sorted((r["ID"], r["STATUS"]) for r in read_raw_table(spark, raw, "ORDERS_STATS").collect())
+    assert orders() == [("1", "DELIVERED"), ("3", None)]
+    assert read_raw_table(spark, raw, "WAREHOUSES").count() == 1
+    write(landing, "orders_stats/c/three.jsonl", records({"id": "4"}))
+    assert land_new_files(spark, landing, raw).count() == 1
+    assert orders() == [("1", "DELIVERED"), ("3", None), ("4", None)]
