@@ -2,8 +2,8 @@
 
 Hand-kept rules decide the urls that they fit, and label them. All other urls are judged by what those labels say about
 their kind: the paths of a host form a tree of segments, in which variable segments become wildcards and branches whose
-labels do not differ from their siblings' are merged. A template's share of blocked urls is smoothed towards its
-host's, and that towards the share of all hosts; a template is rejected above one half.
+labels do not differ from their siblings' are merged. A template is rejected if most of its own labelled urls are
+blocked and it has enough of them. All others are allowed: rules tell nothing about kinds of pages that they don't name.
 """
 
 from __future__ import annotations
@@ -20,9 +20,11 @@ DEPTH = 4
 #: A branch stays apart if its share of blocked urls lies so many standard errors from its siblings', over at least
 #: LEAST_LABELS labelled urls.
 ERRORS, LEAST_LABELS = 2.0, 5
-#: Weight of the parent's share, in labelled urls.
-PRIOR = 10.0
-WILDCARD = "*"
+#: Branches with labels are merged with those without only if there are so many of them: a few named sections, such as
+#: languages, say nothing about the others.
+LEAST_BRANCHES = 5
+#: A run of digits, and any segment of merged branches.
+WILDCARD, ANY = "*", "**"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -57,15 +59,18 @@ def path_templates(paths: DataFrame) -> DataFrame:
     def deeper(tree: DataFrame, level: int) -> DataFrame:
         here = tree.withColumn("segment", F.get("segments", F.lit(level)))
         branches = here.where("segment is not null").groupBy("host", "template", "segment").agg(
-            F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
+            F.sum("labelled").alias("n"), F.sum("blocked").alias("k")).where("n > 0")
+        branches = stored(branches, "labelled-branches")
         whole = branches.groupBy("host", "template").agg(F.sum("n").alias("all_n"), F.sum("k").alias("all_k"))
         rest_n, rest_k = F.col("all_n") - F.col("n"), F.col("all_k") - F.col("k")
         share = (F.col("all_k") + 1) / (F.col("all_n") + 2)
         error = F.sqrt(share * (1 - share) * (1 / F.col("n") + 1 / rest_n))
-        differs = (F.col("n") >= LEAST_LABELS) & (rest_n > 0) & (F.abs(F.col("k") / F.col("n") - rest_k / rest_n) > ERRORS * error)
-        apart = branches.join(whole, ["host", "template"]).where(F.when(differs, True).otherwise(False)).select(
-            "host", "template", "segment", F.col("segment").alias("name"))
-        named = F.concat("template", F.lit("/"), F.coalesce("name", F.lit(WILDCARD)))
+        differs = F.when((F.col("n") >= LEAST_LABELS) & (rest_n > 0), F.abs(F.col("k") / F.col("n") - rest_k / rest_n) > ERRORS * error)
+        branches = branches.join(whole, ["host", "template"]).withColumn("differs", F.coalesce(differs, F.lit(False)))
+        alike = branches.groupBy("host", "template").agg(F.count_if(~F.col("differs")).alias("alike"))
+        apart = stored(branches.join(alike, ["host", "template"]).where(F.col("differs") | (F.col("alike") < LEAST_BRANCHES)).select(
+            "host", "template", "segment", F.col("segment").alias("name")), "separate-branches")
+        named = F.concat("template", F.lit("/"), F.coalesce("name", F.lit(ANY)))
         return here.join(apart, ["host", "template", "segment"], "left").withColumn(
             "template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(named)).drop("segment", "name")
 
@@ -85,12 +90,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
         {"rule": rule, "ruled": verdict, "shape": F.regexp_replace("path", "[0-9]+", WILDCARD)}), "urls")
     paths = urls.groupBy("host", "shape").agg(F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked"))
     templates = stored(path_templates(paths), "path-templates")
-    sums = lambda *keys: templates.groupBy(*keys).agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
-    every = sums().first()
-    overall = ((every["k"] or 0) + 1) / ((every["n"] or 0) + 2)
-    by_host = sums("host").select("host", ((F.col("k") + PRIOR * overall) / (F.col("n") + PRIOR)).alias("host_share"))
-    impure = sums("host", "template").join(by_host, "host").select(
-        "host", "template", ((F.col("k") + PRIOR * F.col("host_share")) / (F.col("n") + PRIOR) > 0.5).alias("reject"))
+    own = templates.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
+    impure = own.select("host", "template", ((F.col("n") >= LEAST_LABELS) & (2 * F.col("k") > F.col("n"))).alias("reject"))
     judged = templates.select("host", "shape", "template").join(impure, ["host", "template"])
     return urls.join(judged, ["host", "shape"]).select(
         F.col("id").alias(id_col), "host", "path", "rule", F.when(F.col("rule").isNull(), F.col("template")).alias("template"),

@@ -40,6 +40,23 @@ def test_unruled_urls_follow_the_labels_of_their_template(spark):
     assert {r["template"] for r in rows if r["rule"] is None} == {"/ads/*", "/news/*"}
 
 
+def test_pages_without_labels_of_their_kind_are_allowed(spark):
+    """Blocked /de/ pages, however many and whatever else the host has, say nothing about /en/ pages."""
+    hosts = {"many.com": {"de": 300, "en": 300}, "mixed.com": {"de": 40, "fr": 9, "en": 50}, "few.com": {"de": 4, "fr": 3, "en": 5}}
+    urls = [f"http://{host}/{kind}/page-{n}" for host, kinds in hosts.items() for kind, pages in kinds.items() for n in range(pages)]
+    urls += [f"http://{host}/{kind}/{name}" for host, kinds in hosts.items() for kind in kinds for name in ("about", "team")]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), RULES).collect()
+    assert len(rows) == len(urls)
+    assert {(r["path"].split("/")[1], r["verdict"]) for r in rows} == {("de", "block"), ("fr", "allow"), ("en", "allow")}
+
+
+def test_many_labelled_branches_speak_for_their_siblings(spark):
+    """Users are a variable segment: with the shops of enough of them blocked, the others' are too."""
+    urls = [f"http://site.test/{user}/shop" for user in ("ann", "abe", "ada", "alf", "amy", "art", "bob", "cleo")] + ["http://site.test/docs"]
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), {"site.test/a": "block"}).collect()
+    assert {r["path"]: r["verdict"] for r in rows if r["rule"] is None} == {"/bob/shop": "block", "/cleo/shop": "block", "/docs": "allow"}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long, other, short = "<p>é</p>" * 40, "<b>" * 50, "tiny"
     rows = [(5, "http://a/5", long), (3, "http://a/3", long), (9, None, long), (1, "http://a/1\r\nX: y", short), (2, "", short), (4, "u", None), (6, "u", ""),
