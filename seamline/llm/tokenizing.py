@@ -44,8 +44,8 @@ class PieceEncoder:
         self.ids: dict[str, bytes] = {}
 
     def pieces(self, text: str) -> list[str]:
-        # With single spaces and line ends only, splitting at spaces is the same and much faster.
-        if len(text.split()) == text.count(" ") + text.count("\n") + 1 and LITERAL not in text:
+        # Where all white space stands singly between words, splitting at spaces and line ends is the same and much faster.
+        if text and len(" ".join(text.split())) == len(text) and LITERAL not in text:
             return (LITERAL + text).replace("\n", " \n").split(" ")
         return [LITERAL + piece for piece in PIECES.findall(text)]
 

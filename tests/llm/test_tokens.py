@@ -2,6 +2,7 @@
 
 import os
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -31,6 +32,14 @@ def test_pieces_add_up_to_the_whole_text(ids_of):
         assert np.frombuffer(ids, encoder.dtype).tolist() == ids_of(text), text[:50]
 
 
+def test_mixed_white_space_is_encoded_as_in_the_whole_text(ids_of):
+    """Every order of words, tabs, no-break spaces, blanks and line ends, also where surplus ones and tabs are equally many."""
+    mixed = ["a\tb\tc\n\n", "a\u00a0b  c"] + ["".join(p) for n in range(7) for p in product(("a", "\t", "\u00a0", " ", "\n"), repeat=n)]
+    encoder = PieceEncoder(tokenizer_path(FILE))
+    for text, ids in zip(mixed, encoder.encode(mixed), strict=True):
+        assert np.frombuffer(ids, encoder.dtype).tolist() == ids_of(text), repr(text)
+
+
 def test_token_files_round_trip(spark, tmp_path, ids_of):
     folder = f"{tmp_path}/tokens"
     manifest = write_token_files(documents(spark), folder, tokenizer_path(FILE), end_id=0)
