@@ -6,7 +6,7 @@ Between stages the documents are written as Parquet, so a failed stage can start
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamline.llm.common import stored
@@ -17,30 +17,52 @@ from seamline.llm.queries import LEAST_QUALITY, sequences_of, table
 from seamline.llm.simhash import near_duplicates
 
 
+#: Tells the rows of a stage apart, also those without an id or with the same one.
+ROW = "row_of_stage"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, stored so that it stays the same whenever they are read."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ids are not in ``dropped``."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti")
+    """The numbered documents whose rows are not in ``dropped``."""
+    return docs.join(dropped.select(ROW), ROW, "left_anti").drop(ROW)
+
+
+def by_id() -> Column:
+    """Orders rows by id, those without one last, and equal ids by row."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject. All labels teach."""
-    scores = quality_scores(docs, table(spark, sf_dir, "labels"), F.lit(False))
+    docs = numbered(docs)
+    labels = table(spark, sf_dir, "labels").join(docs.select("doc_id", ROW), "doc_id")
+    scores = quality_scores(docs, labels, F.lit(False), id_col=ROW)
     return without(docs, scores.where(F.col("score") < LEAST_QUALITY))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return without(docs, exact_duplicates(docs).where(~F.col("kept")))
+    docs = numbered(docs)
+    copies = exact_duplicates(docs.select(by_id().alias("place"), "text"), id_col="place").where(~F.col("kept"))
+    return without(docs, copies.select(f"place.{ROW}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    return without(docs, near_duplicates(docs, shingle_words=3, radius=2).where("doc_id <> component_id"))
+    docs = numbered(docs)
+    groups = near_duplicates(docs, id_col=ROW, shingle_words=3, radius=2).join(docs.select("doc_id", ROW), ROW)
+    first = groups.groupBy("component_id").agg(F.min(by_id()).alias("place")).select(f"place.{ROW}")
+    return docs.join(first, ROW, "left_semi").drop(ROW)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of a benchmark item."""
-    return without(docs, contamination(docs, table(spark, sf_dir, "benchmark")).where("n_hit > 0"))
+    docs = numbered(docs)
+    return without(docs, contamination(docs, table(spark, sf_dir, "benchmark"), id_col=ROW).where("n_hit > 0"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
