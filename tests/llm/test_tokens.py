@@ -82,3 +82,15 @@ def test_packing_puts_related_documents_together(spark):
     pieces = packed_sequences(documents(spark, rows), tokenizer_path(FILE), end_id=1, length=1024).orderBy("sequence_id", "offset").collect()
     pairs = [a["doc_id"] % 4 == b["doc_id"] % 4 for a, b in zip(pieces, pieces[1:]) if a["sequence_id"] == b["sequence_id"]]
     assert sum(pairs) > 0.8 * len(pairs)
+
+
+def test_packing_finds_a_related_document_anywhere_in_the_corpus(spark):
+    """Pairs share rare words, and hundreds of documents lie between their ids; a sequence has room for one pair."""
+    pairs = 400
+    tokens = sorted(t[1:] for t in Tokenizer.from_file(tokenizer_path(FILE)).get_vocab() if len(t) > 7 and t[0] == "Ġ" and t[1:].isascii() and t[1:].isalpha())
+    rare = [" ".join(tokens[3 * i:3 * i + 3] * 30) for i in range(pairs)]
+    rows = [(i + pairs * half, f"the text {rare[i]} of the text") for half in (0, 1) for i in range(pairs)]
+    pieces = packed_sequences(documents(spark, rows), tokenizer_path(FILE), end_id=1, length=200).orderBy("sequence_id", "offset").collect()
+    order = list(dict.fromkeys(p["doc_id"] for p in pieces))
+    follow = {frozenset(pair) for pair in zip(order, order[1:])}
+    assert sum(frozenset((i, i + pairs)) in follow for i in range(pairs)) > 0.9 * pairs
