@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seamline.llm.centroids import clusters_of
 from seamline.llm.common import ship_package
 from seamline.llm.decontamination import contamination
 from seamline.llm.exact_dedup import exact_duplicates
 from seamline.llm.hidden_markov import language_scores
 from seamline.llm.kd_shards import kd_tree_shards
+from seamline.llm.line_dedup import repeated_line_bitmaps, without_repeated_lines
 from seamline.llm.packing import packed_sequences
 from seamline.llm.quality_rules import quality_scores
 from seamline.llm.simhash import near_duplicates
@@ -105,3 +107,16 @@ def document_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def sequences_of(docs: DataFrame) -> DataFrame:
     pieces = packed_sequences(docs, tokenizer_path(BPE_FILE), end_id=1, length=2048)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What stays of each document without the lines that ten or more documents share."""
+    docs = table(spark, source_dir, "documents")
+    kept = without_repeated_lines(docs, repeated_line_bitmaps(docs, least_docs=10))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The embeddings in 40 clusters."""
+    found = clusters_of(table(spark, source_dir, "embeddings"), clusters=40, rounds=5, dimensions=64, seed="2")
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
