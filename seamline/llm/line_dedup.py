@@ -99,7 +99,8 @@ def without_repeated_lines(docs: DataFrame, bitmaps: DataFrame, id_col: str = "d
     """
     texts = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).withColumn("version", F.xxhash64("text"))
     marks = bitmaps.select(F.col("id").alias("of"), F.col("version").alias("of_version"), "n_dropped", "keep")
-    joined = texts.join(marks, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")
+    # Texts move to their bitmaps at every size; the planner would broadcast the bitmaps of a small corpus only.
+    joined = texts.join(marks.hint("merge"), F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")
 
     def stays(_, i: Column) -> Column:
         word = F.coalesce(F.get("keep", F.floor(i / WORD).cast("int")), F.lit(-1).cast("long"))
