@@ -270,6 +270,13 @@ def catalogue_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
                  "category string, is_archived boolean, price decimal(18,2)")
 
 
+def catalogue_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each SKU's name, category, card status, archive flag or price changed, and when it left or came back."""
+    return shape(_ws(spark, source_dir).catalogue_history(),
+                 "sku string, valid_from date, valid_to date, is_deleted boolean, offer_name string, category string, "
+                 "card_status string, is_archived boolean, price decimal(18,2)")
+
+
 def sku_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     """SKU codes parsed into type, size, colour, model and colourway."""
     return shape(_ws(spark, source_dir).sku_parse(),

@@ -57,3 +57,28 @@ def stock_life(df: DataFrame, series_keys: Sequence[str], day_col: str, good: st
     ahead = Window.partitionBy(*series_keys).orderBy(F.col(day_col).desc()).rowsBetween(
         Window.unboundedPreceding, -1)
     return df.withColumn(last_col, F.max(good_day).over(back)).withColumn(next_col, F.min(good_day).over(ahead))
+
+
+def state_history(rows: DataFrame, series_keys: Sequence[str], day_col: str, state: Sequence[str]) -> DataFrame:
+    """Turn dated snapshots into versions: one row per series and longest run of snapshot dates with an equal state.
+
+    A series that a later snapshot lacks gets a row with ``is_deleted`` that repeats its last state, until it
+    returns. ``valid_from`` is a run's first date and ``valid_to`` that of the series' next run, NULL for its newest.
+    States compare NULL-safely. ``rows`` holds at most one row per series and date, and its dates are all snapshot
+    dates. Everything about a series is decided in one sort of its own rows; only the list of dates is shared.
+    """
+    # As in report_day_index, the list of dates is bounded by the calendar.
+    days = report_day_index(rows.where(F.col(day_col).isNotNull()), day_col).withColumn(
+        "__next_day", F.lead(day_col).over(Window.orderBy(day_col)))
+    by_day = Window.partitionBy(*series_keys).orderBy(day_col)
+    now, at = F.struct(*state), F.col("__day_idx")
+    marked = rows.join(F.broadcast(days), day_col).select(
+        *series_keys, day_col, "__next_day", *state,
+        (now.eqNullSafe(F.lag(now).over(by_day)) & F.lag(at).over(by_day).eqNullSafe(at - 1)).alias("__goes_on"),
+        F.lead(at).over(by_day).eqNullSafe(at + 1).alias("__stays"))
+    starts = F.when(~F.col("__goes_on"), F.struct(F.col(day_col).alias("valid_from"), F.lit(False).alias("is_deleted")))
+    leaves = F.when(~F.col("__stays") & F.col("__next_day").isNotNull(),
+                    F.struct(F.col("__next_day").alias("valid_from"), F.lit(True).alias("is_deleted")))
+    versions = marked.select(*series_keys, F.explode(F.array_compact(F.array(starts, leaves))).alias("__v"), *state)
+    return versions.select(*series_keys, "__v.*", *state).withColumn(
+        "valid_to", F.lead("valid_from").over(Window.partitionBy(*series_keys).orderBy("valid_from")))

@@ -56,7 +56,8 @@ def type_curve(evidence: DataFrame, days: DataFrame, params: Params = Params())
     """Shrunk monthly demand rate per type and its calendar-decayed value now."""
     k = float(params.index_prior_units)
     h = float(params.velocity_half_life_days)
-    monthly = evidence.groupBy("product_type_code", "month_start").agg(
+    # A SKU without a product type has no curve.
+    monthly = evidence.where(F.col("product_type_code").isNotNull()).groupBy("product_type_code", "month_start").agg(
         F.sum("units_ordered").cast("double").alias("__units"), F.count(F.lit(1)).cast("double").alias("__days"))
     per_type = Window.partitionBy("product_type_code")
     level = F.sum("__units").over(per_type) / F.sum("__days").over(per_type)

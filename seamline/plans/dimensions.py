@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from seamline.operators.scalars import attach_scalars
 
 from seamline.config import Params
+from seamline.functions.columns import business_date
 from seamline.operators.dedup import latest_per_key
+from seamline.operators.series import state_history
 
 
 def calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
@@ -64,6 +66,14 @@ def catalogue_last_seen(offers: DataFrame) -> DataFrame:
     )
 
 
+CATALOGUE_STATE = ["offer_name", "category", "card_status", "is_archived", "price"]
+
+
+def catalogue_history(offers: DataFrame) -> DataFrame:
+    """Versions of each SKU's name, category, card status, archive flag and price, with rows for its absence."""
+    return state_history(offers.where(F.col("sku").isNotNull()), ["sku"], "snapshot_date", CATALOGUE_STATE)
+
+
 def sku_parse(skus: DataFrame, product_types: DataFrame, params: Params = Params()) -> DataFrame:
     """Type, size, colour, model and colourway from the SKU code.
 
@@ -105,6 +115,8 @@ def sku_parse(skus: DataFrame, product_types: DataFrame, params: Params = Params
     )
 
 
+DELIVERED_STATUSES = ["DELIVERED", "PARTIALLY_DELIVERED"]
+
 PRODUCT_DIM_COLUMNS = (
     "sku string, product_type_code string, product_type string, size string, size_order int, colour_code string, "
     "colour_name string, model_code string, model_name string, model_colour_code string, collection string, "
@@ -114,23 +126,26 @@ PRODUCT_DIM_COLUMNS = (
 
 
 def product_dim(catalogue: DataFrame, parsed: DataFrame, colour_codes: DataFrame, product_models: DataFrame,
-                settlement: DataFrame, lines: DataFrame, orders: DataFrame, costed: DataFrame) -> DataFrame:
-    """One row per catalogue SKU with parsed code, lookups, label, lifecycle dates and price."""
+                settlement: DataFrame, lines: DataFrame, params: Params = Params()) -> DataFrame:
+    """One row per catalogue SKU with parsed code, lookups, label, lifecycle dates and price.
+
+    ``lines`` are order lines with their outcome and buyer price, as in the order-line fact. Test orders give no
+    lifecycle dates, and an order that came back wholly gives no delivery date.
+    """
     label = latest_per_key(
         settlement.filter(F.col("warehouse_sku").isNotNull()).select("sku", "warehouse_sku", "report_month",
                                                                       "event_date"),
         ["sku"], [F.col("report_month").desc_nulls_last(), F.col("event_date").desc_nulls_last(),
                   F.col("warehouse_sku").desc_nulls_last()],
     ).select("sku", F.col("warehouse_sku").alias("__label"))
-    order_dates = lines.select("order_id", "line_index", "sku", "price_buyer_per_item").join(
-        orders.select("order_id", "ordered_date", "status_updated_at", "is_test_order"), "order_id", "left")
-    first_ordered = (order_dates.filter(F.col("is_test_order") == F.lit(False)).groupBy("sku")
-                     .agg(F.min("ordered_date").alias("first_ordered_date")))
-    last_price = (order_dates.filter(F.col("price_buyer_per_item").isNotNull()).groupBy("sku")
-                  .agg(F.max_by("price_buyer_per_item",
-                                F.struct("ordered_date", "status_updated_at", "order_id", "line_index"))
-                       .alias("__line_price")))
-    last_delivered = costed.groupBy("sku").agg(F.max("delivered_date").alias("last_delivered_date"))
+    received = F.col("order_status").isin(DELIVERED_STATUSES) & (F.col("units_delivered") > 0)
+    real = F.col("is_test_order") == F.lit(False)
+    of_lines = lines.groupBy("sku").agg(
+        F.min(F.when(real, F.col("ordered_date"))).alias("first_ordered_date"),
+        F.max(F.when(real & received, business_date("status_updated_at", params.business_utc_offset_hours))).alias("last_delivered_date"),
+        F.max(F.when(F.col("price_buyer_per_item").isNotNull(),
+                     F.struct("ordered_date", "status_updated_at", "order_id", "line_index", "price_buyer_per_item")))
+        ["price_buyer_per_item"].alias("__line_price"))
     colours = F.broadcast(colour_codes.select(F.col("colour_code").alias("__colour"), "colour_name"))
     models = product_models.select(
         F.col("model_code").alias("__model"), F.col("model_name").alias("__model_name"), "collection",
@@ -138,9 +153,7 @@ def product_dim(catalogue: DataFrame, parsed: DataFrame, colour_codes: DataFrame
     p = parsed.drop("has_sizes")
     dim = (catalogue.join(p, "sku", "left")
            .join(label, "sku", "left")
-           .join(first_ordered, "sku", "left")
-           .join(last_delivered, "sku", "left")
-           .join(last_price, "sku", "left")
+           .join(of_lines, "sku", "left")
            .join(colours, F.col("colour_code") == F.col("__colour"), "left")
            .join(models, F.col("model_code") == F.col("__model"), "left"))
     return dim.select(

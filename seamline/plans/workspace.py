@@ -260,6 +260,10 @@ class Workspace:
     def catalogue_last_seen(self) -> DataFrame:
         return dimensions.catalogue_last_seen(self.offers_staged())
 
+    @memo
+    def catalogue_history(self) -> DataFrame:
+        return self.persist("catalogue_history", dimensions.catalogue_history(self.offers_staged()))
+
     @memo
     def sku_parse(self) -> DataFrame:
         return dimensions.sku_parse(self.offers_staged(), self.raw("product_types"), self.params)
@@ -268,8 +272,7 @@ class Workspace:
     def product_dim(self) -> DataFrame:
         dim = dimensions.product_dim(
             self.catalogue_last_seen(), self.sku_parse(), self.raw("colour_codes"), self.raw("product_models"),
-            self.settlement_lines_staged(), self.order_lines_staged(), self.orders_latest(),
-            self.line_cost_as_of())
+            self.settlement_lines_staged(), self.order_line_fact(), self.params)
         return self.persist("product_dim", dim)
 
     @memo

@@ -6,6 +6,7 @@ import pytest
 
 from seamline.config import Params
 from seamline.plans import demand
+from tests.helpers import frame
 
 D = dt.date
 S, DM, LATEST = D(2026, 9, 15), D(2026, 9, 4), D(2026, 9, 16)
@@ -183,3 +184,10 @@ def test_posterior_lies_between_own_rate_and_prior(spark):
         lo, hi = sorted([own, v["velocity.velocity_prior"]])
         assert lo - 1e-12 <= v["velocity.velocity_recent"] <= hi + 1e-12
         assert 0 <= v["plan.velocity_recent_lo"]
+
+
+def test_a_missing_product_type_has_no_curve(spark):
+    day = {"date_day": dt.date(2026, 9, 1), "month_start": dt.date(2026, 9, 1), "latest_demand_date": dt.date(2026, 9, 1), "units_ordered": 2}
+    evidence = frame(spark, "product_type_code string, month_start date, units_ordered bigint", [day | {"product_type_code": "H"}, day])
+    days = frame(spark, "date_day date, latest_demand_date date", [day])
+    assert [r["product_type_code"] for r in demand.type_curve(evidence, days).collect()] == ["H"]

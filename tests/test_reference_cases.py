@@ -32,16 +32,28 @@ def test_sku_codes_parse_and_product_dimension(spark):
                    [{"model_code": "H-001", "model_name": "hooded one", "lifecycle_status": "core"}])
     settlement = frame(spark, "sku string, warehouse_sku string, report_month date, event_date date",
                        [{"sku": "CAP-Bur-006", "warehouse_sku": "K4", "report_month": D(2026, 8, 1)}])
-    lines = frame(spark, "order_id string, line_index int, sku string, price_buyer_per_item decimal(18,2)", [])
-    orders = frame(spark, "order_id string, ordered_date date, status_updated_at timestamp, is_test_order boolean",
-                   [])
-    costed = frame(spark, "sku string, delivered_date date", [])
+    late = dt.datetime(2026, 8, 3, 21, 30)  # the next day in Moscow
+
+    def line(order, day, **values):
+        return {"order_id": order, "line_index": 0, "sku": "CAP-Bg-6", "ordered_date": D(2026, 8, day), "status_updated_at": late,
+                "order_status": "DELIVERED", "is_test_order": False, "units_delivered": 1} | values
+
+    lines = frame(spark, "order_id string, line_index int, sku string, ordered_date date, status_updated_at timestamp, "
+                         "order_status string, is_test_order boolean, units_delivered bigint, price_buyer_per_item decimal(18,2)", [
+        line("1", 3, price_buyer_per_item=10), line("2", 2, order_status="CANCELLED_IN_DELIVERY", price_buyer_per_item=9),
+        line("3", 1, is_test_order=True), line("4", 1, is_test_order=None),
+        line("5", 5, order_status="RETURNED", status_updated_at=dt.datetime(2026, 8, 20)),
+        line("6", 5, units_delivered=0, status_updated_at=dt.datetime(2026, 8, 21)),
+        line("7", 6, is_test_order=None, status_updated_at=dt.datetime(2026, 8, 22), price_buyer_per_item=12),
+        line("8", 5, sku="H-B-001", order_status="RETURNED")])
     parsed = dimensions.sku_parse(offers, types)
     dim = by_key(dimensions.product_dim(dimensions.catalogue_last_seen(offers), parsed, colours, models,
-                                        settlement, lines, orders, costed), "sku")
+                                        settlement, lines), "sku")
     cols = ["product_type_code", "product_type", "size", "size_order", "colour_code", "colour_name", "model_code",
             "model_name", "model_colour_code", "is_in_catalogue", "warehouse_sku"]
     got = {k: tuple(v[c] for c in cols) for k, v in dim.items()}
+    dates = {k: (v["first_ordered_date"], v["last_delivered_date"], v["price"]) for k, v in dim.items() if v["first_ordered_date"]}
+    assert dates == {"CAP-Bg-6": (D(2026, 8, 2), D(2026, 8, 4), 12), "H-B-001": (D(2026, 8, 5), None, None)}
     assert got == {
         "H-L-B-001": ("H", "Hoodie", "L", 3, "B", "blue", "H-001", "hooded one", "H-B-001", True, "H-L-B-001"),
         "sc-Gr-001": ("SC", "Scarf", "ONE", 0, "GR", "graphite", "SC-001", "SC-001", "SC-GR-001", True,
