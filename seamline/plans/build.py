@@ -101,10 +101,10 @@ def nightly_build(ws) -> DataFrame:
     return spark.createDataFrame(steps, "step string, layer string, status string, rows bigint")
 
 
-# Raw table of each staging input, as the landing names it (the first folder of the export path).
+# Raw table of each staging input, as the landing names it (the folder before the run date).
 LANDED_TABLES = {
     "orders_stats": "ORDERS_STATS", "business_orders": "BUSINESS_ORDERS", "goods_realization": "GOODS_REALIZATION",
-    "stock_reports": "STOCK_REPORTS", "offer_mappings": "OFFER_MAPPINGS", "cogs_by_sku": "FINANCE",
+    "stock_reports": "STOCK_REPORTS", "offer_mappings": "OFFER_MAPPINGS", "cogs_by_sku": "COGS_BY_SKU",
     "goods_turnover": "GOODS_TURNOVER", "warehouses": "WAREHOUSES",
 }
 

@@ -1,45 +1,36 @@
 """The daily landing as a file stream that processes whatever has arrived, then stops.
 
-``trigger(availableNow=True)`` turns the file source into an incremental
-batch job: each trigger lands every file not yet recorded in the stream's
-checkpoint and stops. The checkpoint remembers processed files, so a restart
-resumes where the last committed batch ended. ``foreachBatch`` writes to
-folders named by the batch id and overwrites them, so a batch replayed after
-a failure replaces its own output and no file is landed twice.
-
-No watermark is used and ``maxFileAge`` is lifted: a file for an old report
-date that arrives late is landed like any other.
+``trigger(availableNow=True)`` turns the file source into an incremental batch job: each trigger lands every file not yet
+recorded in the stream's checkpoint and stops. The stream carries paths only; Spark's readers open the files, so that a
+large one is split over tasks. A batch that is replayed after a failure skips the files that the ledger already
+has, so no file is landed twice.
+
+No watermark is used and ``maxFileAge`` is lifted: a file for an old report date that arrives late is landed like any other.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from seamline.sources.landing import land_batch, read_ledger
+from seamline.sources.landing import FILES_AT_ONCE, LANDED, is_export, land, not_landed, read_ledger, relative_path
 
-BINARY_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def land_stream(spark: SparkSession, landing_root: str, raw_root: str, checkpoint_dir: str,
-                run_prefix: str = "stream", loaded_at: dt.datetime | None = None) -> None:
+                loaded_at: dt.datetime | None = None) -> None:
     """Run one availableNow trigger of the landing stream and wait for it to finish."""
-    root = landing_root.rstrip("/")
-    local_root = root.split(":", 1)[-1] if root.startswith("file:") else root
-    rel = F.regexp_extract(F.col("path"), r"^.*?" + re.escape(local_root.rstrip("/")) + r"/(.*)$", 1)
-    files = (spark.readStream.format("binaryFile").schema(BINARY_SCHEMA)
-             .option("recursiveFileLookup", "true").option("maxFileAge", "36500d").load(root))
-
-    def land(batch: DataFrame, batch_id: int) -> None:
-        stamp = (loaded_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%S.%fZ")
-        chosen = batch.select("path", "content", rel.alias("source_file")).filter(
-            F.col("source_file").endswith(".jsonl") | F.col("source_file").endswith(".csv"))
-        land_batch(spark, chosen, raw_root, stamp, f"{run_prefix}-{batch_id:08d}")
-
-    query = (files.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_dir)
+    files = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+             .option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
+             .option("maxFilesPerTrigger", FILES_AT_ONCE).load(landing_root.rstrip("/")))
+    exports = files.select("path", relative_path(landing_root).alias("source_file")).where(is_export("source_file"))
+
+    def land_batch(batch: DataFrame, _: int) -> None:
+        land(batch.sparkSession, not_landed(batch, raw_root), raw_root, loaded_at)
+
+    query = (exports.writeStream.foreachBatch(land_batch).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:
@@ -48,4 +39,4 @@ def land_stream(spark: SparkSession, landing_root: str, raw_root: str, checkpoin
 
 def landed_files(spark: SparkSession, raw_root: str) -> DataFrame:
     """One row per landed file across all committed runs."""
-    return read_ledger(spark, raw_root).select("table_name", "source_file", "rows_landed")
+    return read_ledger(spark, raw_root).select(LANDED)
