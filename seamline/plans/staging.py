@@ -77,21 +77,32 @@ def _loaded_at(c: str = "_LOADED_AT"):
 # Order feed
 # ---------------------------------------------------------------------------
 
-def latest_orders_raw(orders_stats: DataFrame) -> DataFrame:
-    """Newest landed version of each order, still raw, with the load instant.
+ORDER_HEADER = ["PARTNERORDERID", "CREATIONDATE", "STATUSUPDATEDATE", "STATUS", "PAYMENTTYPE", "BUYERTYPE", "CURRENCY",
+                "FAKE", "DELIVERYREGION"]
+ORDER_LISTS = ["ITEMS", "COMMISSIONS", "PAYMENTS", "SUBSIDIES"]
 
-    Exact copies of a row tie on every column, so whichever is kept is the same.
+
+def newest_orders(orders_stats: DataFrame, columns: list[str]) -> DataFrame:
+    """ID, load instant, source file and some raw ``columns`` of the newest landed version of each order.
+
+    No other column is read or shuffled. Exact copies of a row tie on every column, so whichever is kept is the same.
     """
     return latest_per_key(
-        orders_stats.withColumn("__loaded", _loaded_at()),
+        orders_stats.select("ID", *columns, "_SOURCE_FILE", _loaded_at().alias("__loaded")),
         ["ID"],
         [F.col("__loaded").desc_nulls_last(), F.col("_SOURCE_FILE").desc_nulls_last()],
     )
 
 
-def orders_latest(latest_raw: DataFrame) -> DataFrame:
+def order_documents(orders_stats: DataFrame) -> DataFrame:
+    """The nested lists of each order, as JSON text."""
+    return newest_orders(orders_stats, ORDER_LISTS)
+
+
+def orders_latest(orders_stats: DataFrame) -> DataFrame:
+    """Typed headers of the newest version of each order."""
     region = F.from_json("DELIVERYREGION", REGION_SCHEMA)
-    return latest_raw.select(
+    return newest_orders(orders_stats, ORDER_HEADER).select(
         F.col("ID").alias("order_id"),
         F.col("PARTNERORDERID").alias("partner_order_id"),
         parse_date("CREATIONDATE").alias("ordered_date"),
@@ -113,9 +124,9 @@ def _price(prices, kind: str, field: str):
     return F.array_max(F.transform(picked, lambda p: lenient_decimal(p[field]))).cast(MONEY)
 
 
-def order_lines_staged(latest_raw: DataFrame) -> DataFrame:
+def order_lines_staged(documents: DataFrame) -> DataFrame:
     """One row per element of ITEMS of the newest order version."""
-    items = latest_raw.select(
+    items = documents.select(
         F.col("ID").alias("order_id"),
         F.posexplode(F.from_json("ITEMS", ITEMS_SCHEMA)).alias("line_index", "item"),
     )
@@ -137,9 +148,9 @@ def order_lines_staged(latest_raw: DataFrame) -> DataFrame:
     )
 
 
-def order_line_events_staged(latest_raw: DataFrame) -> DataFrame:
+def order_line_events_staged(documents: DataFrame) -> DataFrame:
     """Two-level unnest: ITEMS[line_index].details[event_index]."""
-    lines = latest_raw.select(
+    lines = documents.select(
         F.col("ID").alias("order_id"),
         F.posexplode(F.from_json("ITEMS", ITEMS_SCHEMA)).alias("line_index", "item"),
     )
@@ -159,8 +170,8 @@ def order_line_events_staged(latest_raw: DataFrame) -> DataFrame:
     )
 
 
-def order_fees_staged(latest_raw: DataFrame) -> DataFrame:
-    fees = latest_raw.select(
+def order_fees_staged(documents: DataFrame) -> DataFrame:
+    fees = documents.select(
         F.col("ID").alias("order_id"),
         F.posexplode(F.from_json("COMMISSIONS", COMMISSIONS_SCHEMA)).alias("fee_index", "fee"),
     )
@@ -172,8 +183,8 @@ def order_fees_staged(latest_raw: DataFrame) -> DataFrame:
     )
 
 
-def order_payments_staged(latest_raw: DataFrame) -> DataFrame:
-    pays = latest_raw.select(
+def order_payments_staged(documents: DataFrame) -> DataFrame:
+    pays = documents.select(
         F.col("ID").alias("order_id"),
         F.explode(F.from_json("PAYMENTS", PAYMENTS_SCHEMA)).alias("p"),
     )
@@ -190,9 +201,9 @@ def order_payments_staged(latest_raw: DataFrame) -> DataFrame:
     )
 
 
-def order_subsidies(latest_raw: DataFrame) -> DataFrame:
+def order_subsidies(documents: DataFrame) -> DataFrame:
     """Subsidy entries of the newest order version (orders without any keep one NULL row)."""
-    subs = latest_raw.select(
+    subs = documents.select(
         F.col("ID").alias("order_id"),
         F.explode_outer(F.from_json("SUBSIDIES", SUBSIDIES_SCHEMA)).alias("s"),
     )

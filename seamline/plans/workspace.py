@@ -104,39 +104,43 @@ class Workspace:
     def table_path(self, name: str) -> str:
         return f"{self.work_dir}/{name}"
 
+    def of_orders(self, orders_stats: DataFrame, business_orders: DataFrame) -> "Workspace":
+        """A workspace over the same tables with other orders."""
+        return Workspace(self.spark, self.source_dir, self.params,
+                         tables=self._tables | {"orders_stats": orders_stats, "business_orders": business_orders})
+
     # -- staging ----------------------------------------------------------------
 
     @memo
-    def latest_orders_raw(self) -> DataFrame:
-        """Newest version of each order (raw text), stored once: six relations unnest it."""
-        raw = self.raw("orders_stats").drop("_RAW_JSON")
-        return self.persist("orders_latest_raw", staging.latest_orders_raw(raw))
+    def order_documents(self) -> DataFrame:
+        """The nested lists of each order's newest version (raw text), stored once: five relations unnest them."""
+        return self.persist("order_documents", staging.order_documents(self.raw("orders_stats")))
 
     @memo
     def orders_latest(self) -> DataFrame:
-        return staging.orders_latest(self.latest_orders_raw())
+        return self.persist("orders_latest", staging.orders_latest(self.raw("orders_stats")))
 
     @memo
     def order_lines_staged(self) -> DataFrame:
         """Stored once: the item JSON is parsed a single time for all of its consumers."""
-        return self.persist("order_lines_staged", staging.order_lines_staged(self.latest_orders_raw()))
+        return self.persist("order_lines_staged", staging.order_lines_staged(self.order_documents()))
 
     @memo
     def order_line_events_staged(self) -> DataFrame:
         """Stored once for the same reason as the lines."""
-        return self.persist("order_line_events_staged", staging.order_line_events_staged(self.latest_orders_raw()))
+        return self.persist("order_line_events_staged", staging.order_line_events_staged(self.order_documents()))
 
     @memo
     def order_fees_staged(self) -> DataFrame:
-        return staging.order_fees_staged(self.latest_orders_raw())
+        return staging.order_fees_staged(self.order_documents())
 
     @memo
     def order_payments_staged(self) -> DataFrame:
-        return staging.order_payments_staged(self.latest_orders_raw())
+        return staging.order_payments_staged(self.order_documents())
 
     @memo
     def order_subsidies(self) -> DataFrame:
-        return staging.order_subsidies(self.latest_orders_raw())
+        return staging.order_subsidies(self.order_documents())
 
     @memo
     def business_orders_staged(self) -> DataFrame:

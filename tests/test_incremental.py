@@ -20,11 +20,14 @@ def rows(df):
     return sorted(tuple(r) for r in df.select(*KEY, *COLS).collect())
 
 
-def batch(spark, sf_dir, upto):
+def batch(spark, sf_dir, upto, after=None):
     tables = {}
     for name in RAW_TABLES:
         df = spark.read.parquet(f"{sf_dir}/{name}.parquet")
         tables[name] = df if upto is None else df.filter(instant("_LOADED_AT") <= F.lit(upto).cast("timestamp"))
+    for name in ("orders_stats", "business_orders"):
+        if after is not None:
+            tables[name] = tables[name].filter(instant("_LOADED_AT") > F.lit(after).cast("timestamp"))
     for name in LOOKUPS:
         tables[name] = spark.read.parquet(f"{sf_dir}/{name}.parquet")
     return Workspace(spark, sf_dir, tables=tables)
@@ -78,3 +81,17 @@ def test_replayed_loads_equal_a_full_rebuild(spark, data_dir):
     refresh_order_line_fact(full, store, dt.datetime(2025, 10, 2))
     assert checks.fact_is_current(store.read(), full.order_line_fact_fresh()).collect() == []
     assert rows(store.read()) == rows(full.order_line_fact_fresh())
+
+
+def test_a_refresh_needs_the_new_loads_only(spark, data_dir):
+    """Without the older order files, the fact still equals a full rebuild, and untouched months stay closed."""
+    sample = f"{data_dir}/sf0.01"
+    loads = sorted(r[0] for r in spark.read.parquet(f"{sample}/business_orders.parquet").select(instant("_LOADED_AT")).distinct().collect())
+    store, last = FactStore(spark, tempfile.mkdtemp(prefix="seamline-fact-")), None
+    cuts = (loads[len(loads) // 3], loads[-3], loads[-2], dt.datetime(2025, 10, 2))
+    for cut in cuts:
+        summary = refresh_order_line_fact(batch(spark, sample, cut, after=last), store, cut)
+        last = cut
+        if cut == loads[-2]:
+            assert len(summary["months_rewritten"]) < summary["partitions"]
+    assert rows(store.read()) == rows(batch(spark, sample, None).order_line_fact_fresh())

@@ -38,8 +38,8 @@ def test_newest_export_wins_before_unnesting(spark):
         order_row("1", [item("A", 2, prices)], late, "orders_stats/2025-10-01/q1.jsonl", status="RETURNED"),
         order_row("2", [item("C", "3", None, quoted=True)], early, "orders_stats/2025-04-03/q1.jsonl", fake="TRUE"),
     ]
-    raw = staging.latest_orders_raw(frame(spark, ORDERS, rows))
-    orders = by_key(staging.orders_latest(raw), "order_id")
+    raw = staging.order_documents(frame(spark, ORDERS, rows))
+    orders = by_key(staging.orders_latest(frame(spark, ORDERS, rows)), "order_id")
     assert orders["1"]["order_status"] == "RETURNED" and orders["2"]["is_test_order"] is True
     assert str(orders["1"]["status_updated_at"]) == "2025-01-04 21:30:00.500000"
     assert orders["1"]["delivery_region_id"] == 213
@@ -58,7 +58,7 @@ def test_events_fees_two_levels_deep(spark):
                {"itemStatus": "RETURNED", "itemCount": "2", "updateDate": "2025-02-01", "stockType": "DEFECT"}]
     rows = [order_row("1", [item("A"), item("B", details=details)], "2025-04-03T06:00:00Z", "f.jsonl",
                       commissions=[{"type": "FEE", "actual": "-1.25"}, {"type": "NEW", "actual": 3}])]
-    raw = staging.latest_orders_raw(frame(spark, ORDERS, rows))
+    raw = staging.order_documents(frame(spark, ORDERS, rows))
     events = by_key(staging.order_line_events_staged(raw), "line_index", "event_index")
     assert set(events) == {(1, 0), (1, 1)}
     assert events[(1, 0)]["event_date"] is None and events[(1, 1)]["units"] == 2
@@ -170,3 +170,10 @@ def test_flat_order_report_types_and_dedups(spark):
     r = out[0]
     assert (str(r["created_date"]), r["delivery_date"], str(r["status_changed_at"]), r["units_transferred"],
             r["billing_price"]) == ("2025-02-01", None, "2025-02-05 10:11:12", 2, None)
+
+
+def test_order_headers_never_touch_the_nested_lists(spark, data_dir):
+    headers = staging.orders_latest(spark.read.parquet(f"{data_dir}/sf0.001/orders_stats.parquet"))
+    plan = headers._jdf.queryExecution().executedPlan().toString()
+    assert "STATUSUPDATEDATE" in plan
+    assert not any(name in plan for name in [*staging.ORDER_LISTS, "_RAW_JSON"])
