@@ -9,7 +9,7 @@ which reuse the shuffle of the join on the same key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from seamline.config import Params
 from seamline.functions.columns import business_date, from_cents, round_ratio_cents, surrogate_key, to_cents
 from seamline.operators.allocation import allocate_pro_rata
+from seamline.operators.ranking import numbered
+from seamline.operators.scalars import attach_scalars
 
 MONEY = "decimal(18,2)"
 SUM_MONEY = "decimal(28,2)"
@@ -205,19 +207,27 @@ def delivered_date(outcomes: DataFrame, params: Params = Params()) -> DataFrame:
                business_date("status_updated_at", params.business_utc_offset_hours)))
 
 
-def with_costs(outcomes: DataFrame, costs: DataFrame, params: Params = Params()) -> DataFrame:
+def costs_by_month(costs: DataFrame, until: DataFrame) -> DataFrame:
+    """Each cost version once for every month that its validity touches, up to the date in the one-row ``until``."""
+    end = F.least(F.coalesce("valid_to", "until"), "until")
+    return costs.transform(attach_scalars, until).where(F.col("valid_from") <= end).withColumn(
+        "month", F.explode(F.sequence(F.trunc("valid_from", "month"), F.trunc(end, "month"), F.expr("INTERVAL 1 MONTH"))))
+
+
+def with_costs(outcomes: DataFrame, costs: DataFrame, params: Params = Params(), orders: DataFrame | None = None) -> DataFrame:
     """Add the delivery date in Moscow and the cost version valid on it.
 
-    An equi-join on SKU with the validity range as a residual condition; lines
-    without a match keep NULL cost fields, lines matching several versions
-    repeat (a check reports them). AQE's skew handling splits the one SKU that
-    carries a tenth of all lines.
+    Lines meet the versions that touch the month of their delivery, not all of their SKU, and the many lines of a
+    popular SKU are spread by month. Lines without a match keep NULL cost fields, lines matching several versions
+    repeat (a check reports them). ``orders``, if given, tells the last delivery date in place of the lines.
     """
     dated = delivered_date(outcomes, params)
-    c = costs.select(F.col("sku").alias("__csku"), F.col("valid_from").alias("cost_valid_from"),
-                     F.col("valid_to").alias("__valid_to"), "unit_cost", "cost_basis",
-                     F.col("is_estimate").alias("__is_estimate"))
-    cond = ((dated["sku"] == c["__csku"]) & (dated["delivered_date"] >= c["cost_valid_from"])
+    until = (dated if orders is None else delivered_date(orders, params)).agg(F.max("delivered_date").alias("until"))
+    c = costs_by_month(costs, until).select(
+        F.col("sku").alias("__csku"), F.col("month").alias("__month"), F.col("valid_from").alias("cost_valid_from"),
+        F.col("valid_to").alias("__valid_to"), "unit_cost", "cost_basis", F.col("is_estimate").alias("__is_estimate"))
+    cond = ((dated["sku"] == c["__csku"]) & (F.trunc(dated["delivered_date"], "month") == c["__month"])
+            & (dated["delivered_date"] >= c["cost_valid_from"])
             & (c["__valid_to"].isNull() | (dated["delivered_date"] <= c["__valid_to"])))
     return dated.join(c, cond, "left").select(
         *dated.columns, "cost_valid_from", "unit_cost", "cost_basis",
@@ -264,7 +274,7 @@ def order_line_fact(lines: DataFrame, orders: DataFrame, rollup: DataFrame, busi
     outcomes = line_outcomes(lines, orders, rollup, ["price_buyer_total", "price_marketplace_total",
                                                      "price_buyer_per_item", "warehouse_id"])
     base = with_fees(with_losses(outcomes, business_orders, reasons), fee_pivot)
-    base = with_costs(base, costs, params)
+    base = with_costs(base, costs, params, orders)
     base = base.select(*[c for c in base.columns if c not in FEE_AMOUNTS],
                        *[F.coalesce(F.col(a), F.lit(0).cast(MONEY)).cast(MONEY).alias(a) for a in FEE_AMOUNTS])
     fact = line_margin_columns(base)
@@ -458,16 +468,15 @@ def sales_ledger(daily: DataFrame, losses: DataFrame, products: DataFrame) -> Da
             .drop("launch_date"))
 
 
-def sku_margin_ranking(fact: DataFrame) -> DataFrame:
+def sku_margin_ranking(fact: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Margin after fees per SKU, best first (dense rank, ties by SKU)."""
     per_sku = fact.filter(not_test()).groupBy("sku").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("units_delivered").cast("bigint").alias("units_delivered"),
         *[F.sum(c).cast(SUM_MONEY).alias(c) for c in ["revenue", "fee_total", "cogs", "contribution_margin"]],
     )
-    # One row per SKU: the ranking window sorts a catalogue-sized relation.
-    rank = F.row_number().over(Window.orderBy(F.col("contribution_margin").desc_nulls_last(), F.col("sku").asc()))
-    return per_sku.withColumn("margin_rank", rank.cast("int"))
+    best_first = [F.col("contribution_margin").desc_nulls_last(), F.col("sku").asc()]
+    return numbered(per_sku, best_first, "margin_rank", store)
 
 
 def signed_subsidies(subsidies: DataFrame, orders: DataFrame) -> DataFrame:

@@ -244,7 +244,7 @@ class Workspace:
 
     @memo
     def sku_margin_ranking(self) -> DataFrame:
-        return economics.sku_margin_ranking(self.order_line_fact())
+        return economics.sku_margin_ranking(self.order_line_fact(), lambda df: self.persist("sku_margins", df))
 
     @memo
     def signed_subsidies(self) -> DataFrame:

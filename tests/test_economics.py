@@ -2,9 +2,15 @@
 
 import datetime as dt
 import random
+import tempfile
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 
+from pyspark.sql import functions as F
+
+from seamline.operators.ranking import numbered
 from seamline.plans import economics
+from seamline.sources.sinks import publish
 from tests.helpers import by_key, frame
 
 LINES = "order_id string, line_index int, price_buyer_total decimal(18,2), units_ordered int"
@@ -191,3 +197,33 @@ def test_a_repeated_refused_line_has_one_label(spark):
     products = frame(spark, "sku string, model_code string, size string", [
         {"sku": "T-S-RED-1", "model_code": "T-1", "size": "S"}, {"sku": "T-M-RED-1", "model_code": "T-1", "size": "M"}])
     assert [tuple(r) for r in economics.kept_instead_labels(fact, products).collect()] == [("1", 0, "T-S-RED-1", "other_size")]
+
+
+def test_lines_meet_the_cost_versions_of_their_date(spark):
+    """Against a plain comparison of every line with every version: gaps, overlaps, open ends and missing dates."""
+    pick = random.Random(6)
+    day = lambda: dt.date(2025, 1, 1) + dt.timedelta(days=pick.randrange(300))
+    versions = [(pick.choice("AB"), day() if i else None, pick.choice((None, day(), day())), Decimal(i), "batch_actual", i % 2 == 0) for i in range(40)]
+    lines = [(str(i), 0, pick.choice(("A", "B", "C", None)), pick.choice(("DELIVERED", "DELIVERED", "CANCELLED_IN_DELIVERY")),
+              dt.datetime.combine(day(), dt.time(12)) if i else None) for i in range(300)]
+    costs = spark.createDataFrame(versions, "sku string, valid_from date, valid_to date, unit_cost decimal(18,4), cost_basis string, is_estimate boolean")
+    outcomes = spark.createDataFrame(lines, "order_id string, line_index int, sku string, order_status string, status_updated_at timestamp")
+    want = Counter()
+    for order, _, sku, status, at in lines:
+        date = at.date() if at and status == "DELIVERED" else None
+        found = [v[3] for v in versions if date and v[0] == sku and v[1] and v[1] <= date and (v[2] is None or date <= v[2])]
+        want.update((order, cost) for cost in found or [None])
+    assert Counter((r["order_id"], r["unit_cost"]) for r in economics.line_cost_as_of(outcomes, costs).collect()) == want
+    assert economics.line_cost_as_of(outcomes.limit(0), costs).count() == 0
+
+
+def test_all_rows_are_numbered_in_order(spark):
+    rows = [(i * 7919 % 1000, f"s{i}") for i in range(3000)] + [(None, "z")]
+    stored = lambda df: publish(df, "placed", "table", tempfile.mkdtemp(prefix="seamline-rank-"))
+    margins = spark.createDataFrame(rows, "margin int, sku string").repartition(5)
+    found = numbered(margins, [F.col("margin").desc_nulls_last(), F.col("sku").asc()], "place", stored)
+    want = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
+    assert [(r["margin"], r["sku"]) for r in sorted(found.collect(), key=lambda r: r["place"])] == want
+    assert sorted(r["place"] for r in found.collect()) == list(range(1, 3002))
+    assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
+    assert numbered(margins.limit(0), [F.col("sku")], "place", stored).count() == 0
