@@ -254,6 +254,27 @@ def sku_margin_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
                  "cogs decimal(28,2), contribution_margin decimal(28,2), margin_rank int")
 
 
+def order_economics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What failed deliveries cost in marketplace fees, by payment type, region, warehouse, loss reason and fee type."""
+    return shape(_ws(spark, source_dir).order_economics(),
+                 "payment_type string, delivery_region_name string, warehouse_name string, loss_reason string, "
+                 "fee_type string, orders bigint, fee_amount decimal(28,2)")
+
+
+def missing_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims list: refused or returned goods that neither came back nor were compensated."""
+    return shape(_ws(spark, source_dir).missing_returns(),
+                 "order_id string, sku string, units_failed bigint, units_back bigint, units_lost bigint, "
+                 "units_missing bigint, last_event_date date, days_waiting int")
+
+
+def payouts_due(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buyer money per order that no payout has settled yet."""
+    return shape(_ws(spark, source_dir).payouts_due(),
+                 "order_id string, order_status string, payment_type string, net_paid decimal(28,2), "
+                 "amount_settled decimal(28,2), amount_due decimal(28,2), waiting_since date")
+
+
 def signed_subsidies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order, coupon, cashback and delivery subsidies with deductions negative."""
     return shape(_ws(spark, source_dir).signed_subsidies(),
@@ -349,6 +370,14 @@ def monthly_turnover(spark: SparkSession, source_dir: str) -> DataFrame:
                  "storage_amount decimal(18,2), is_storage_billed boolean")
 
 
+def turnover_by_cluster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The marketplace's stock, sales and storage cost per cluster and SKU, beside the seller's own stock."""
+    return shape(_ws(spark, source_dir).turnover_by_cluster(),
+                 "report_date date, cluster_name string, sku string, product_type_code string, model_code string, "
+                 "size string, units_on_stock bigint, avg_daily_units_sold decimal(28,6), storage_amount decimal(28,2), "
+                 "own_units bigint")
+
+
 def size_runs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day and colourway: sizes listed, in stock and in the catalogue today."""
     return shape(_ws(spark, source_dir).size_runs(),
@@ -450,6 +479,13 @@ def restock_plan(spark: SparkSession, source_dir: str) -> DataFrame:
                  "is_restock_candidate boolean")
 
 
+def production_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What to put back into production, in which sizes and at what cost."""
+    return shape(_ws(spark, source_dir).production_order(),
+                 "sku string, model_colour_code string, size string, units_on_hand bigint, units_coming_back bigint, "
+                 "batch_units bigint, unit_cost decimal(18,4), batch_cost decimal(28,2), size_share double")
+
+
 def stock_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stock page ratios per product type and month."""
     return shape(_ws(spark, source_dir).stock_kpis(),

@@ -368,3 +368,27 @@ def stock_kpis(history: DataFrame) -> DataFrame:
                     F.when(F.col("__mu") == 0, F.lit(None)).otherwise(F.col("__fu") / F.col("__mu"))
                     .cast("double").alias("full_run_size_share"),
                     F.col("lost_units").cast("double").alias("lost_units"))
+
+
+def production_order(plan: DataFrame, products: DataFrame, network: DataFrame, costs: DataFrame, bounds: DataFrame) -> DataFrame:
+    """What to produce of each restock candidate: its batch net of stock on hand and stock on its way back, with its cost.
+
+    ``bounds`` is the one-row horizon, whose latest snapshot dates both the returning stock and the unit cost. A
+    colourway's batches are set in proportion to each other as size shares.
+    """
+    today = bounds.select(F.col("latest_snapshot_date").alias("__today"))
+    returning = (network.transform(attach_scalars, today).where(F.col("snapshot_date") == F.col("__today"))
+                 .select("sku", F.col("units_fit_at_returns").alias("__returning")))
+    valid = costs.transform(attach_scalars, today).where(
+        (F.col("valid_from") <= F.col("__today")) & (F.col("valid_to").isNull() | (F.col("__today") <= F.col("valid_to"))))
+    cost = valid.groupBy("sku").agg(F.max(F.struct("valid_from", "unit_cost"))["unit_cost"].alias("unit_cost"))
+    on_hand, coming = F.col("units_available_sod"), F.coalesce("__returning", F.lit(0))
+    short = F.col("units_kept_horizon") - F.coalesce(on_hand, F.lit(0)) - coming
+    batches = (plan.where("is_restock_candidate").join(products.select("sku", "model_colour_code", "size"), "sku", "left")
+               .join(returning, "sku", "left").join(cost, "sku", "left").select(
+                   "sku", "model_colour_code", "size", on_hand.alias("units_on_hand"), coming.alias("units_coming_back"),
+                   F.ceil(F.greatest(short, F.lit(0.0))).cast("bigint").alias("batch_units"), "unit_cost"))
+    # A SKU without a colourway is one of its own.
+    colourway = Window.partitionBy("model_colour_code", F.when(F.col("model_colour_code").isNull(), F.col("sku")))
+    return batches.select("*", F.round(F.col("batch_units").cast("decimal(20,0)") * F.col("unit_cost"), 2).cast("decimal(28,2)").alias("batch_cost"),
+                          safe_div(F.col("batch_units").cast("double"), F.sum("batch_units").over(colourway)).alias("size_share"))

@@ -479,6 +479,25 @@ def sku_margin_ranking(fact: DataFrame, store: Callable[[DataFrame], DataFrame])
     return numbered(per_sku, best_first, "margin_rank", store)
 
 
+def order_economics(fact: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The fees of refused lines that weren't a sale, by who ordered how, from where, why it failed and kind of fee.
+
+    Each fee other than zero becomes a row of its own; what the total holds beyond the named fees is 'other'.
+    """
+    sold = F.col("order_status").isin(RECEIVED_STATUSES) & (F.col("units_delivered") > 0)
+    # A line that matches several cost versions is repeated in the fact, but was charged once.
+    failed = fact.where(not_test() & (F.col("units_rejected") > 0) & ~F.coalesce(sold, F.lit(False))).dropDuplicates(["order_id", "line_index"])
+    named = [c for _, c in FEE_COLUMNS]
+    amounts = {c.removeprefix("fee_"): F.col(c) for c in named} | {"other": F.col("fee_total") - sum(F.col(c) for c in named)}
+    fees = failed.select("order_id", "line_index", "loss_reason", F.explode(F.array(*(
+        F.struct(F.lit(name).alias("fee_type"), amount.cast(SUM_MONEY).alias("amount")) for name, amount in amounts.items()))).alias("fee"))
+    return (fees.select("order_id", "line_index", "loss_reason", "fee.*").where("amount <> 0")
+            .join(lines.select("order_id", "line_index", "warehouse_name"), ["order_id", "line_index"], "left")
+            .join(orders.select("order_id", "payment_type", "delivery_region_name"), "order_id", "left")
+            .groupBy("payment_type", "delivery_region_name", "warehouse_name", "loss_reason", "fee_type")
+            .agg(F.countDistinct("order_id").alias("orders"), F.sum("amount").cast(SUM_MONEY).alias("fee_amount")))
+
+
 def signed_subsidies(subsidies: DataFrame, orders: DataFrame) -> DataFrame:
     """Coupon, cashback and delivery subsidies per order, deductions negative."""
     signed = F.when(F.col("operation_type") == "DEDUCTION", -F.col("amount")).otherwise(F.col("amount"))

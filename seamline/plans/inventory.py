@@ -138,6 +138,39 @@ def monthly_turnover(turnover: DataFrame) -> DataFrame:
     )
 
 
+def sku_of_label(products: DataFrame) -> DataFrame:
+    """Columns printed and sku: what a report may print for a product, its SKU or its warehouse label.
+
+    A SKU stands for itself; a label for the product that has it, of several one in the catalogue, then the smallest.
+    """
+    by_label = products.groupBy(F.col("warehouse_sku").alias("printed")).agg(
+        F.min(F.struct(~F.coalesce("is_in_catalogue", F.lit(False)), "sku"))["sku"].alias("sku"))
+    own = products.select(F.col("sku").alias("printed"), "sku")
+    return own.union(by_label.join(own.select("printed"), "printed", "left_anti"))
+
+
+def turnover_by_cluster(turnover: DataFrame, products: DataFrame, stock: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """The marketplace's stock, sales and storage cost per report date, cluster and SKU, beside the seller's own stock.
+
+    Own stock is NULL on dates without a stock report.
+    """
+    known = sku_of_label(products)
+    reported = turnover.withColumnRenamed("sku", "printed").join(known, "printed", "left").groupBy(
+        "report_date", "cluster_name", F.coalesce("sku", "printed").alias("sku")).agg(
+            F.sum(F.coalesce("units_on_stock", F.lit(0))).alias("units_on_stock"),
+            F.sum(F.coalesce("avg_daily_units_sold", F.lit(0))).cast("decimal(28,6)").alias("avg_daily_units_sold"),
+            F.sum(F.coalesce("storage_amount", F.lit(0))).cast("decimal(28,2)").alias("storage_amount"))
+    # As many rows as warehouses, and as days with a report.
+    clusters = F.broadcast(warehouses.select("warehouse_id", "cluster_name"))
+    days = F.broadcast(stock.select(F.col("snapshot_date").alias("report_date")).distinct().withColumn("__reported", F.lit(True)))
+    own = stock.join(clusters, "warehouse_id").groupBy(
+        F.col("snapshot_date").alias("report_date"), "cluster_name", "sku").agg(F.sum("units_fit").alias("__own"))
+    return (reported.join(own, ["report_date", "cluster_name", "sku"], "left").join(days, "report_date", "left")
+            .join(products.select("sku", "product_type_code", "model_code", "size"), "sku", "left")
+            .select("report_date", "cluster_name", "sku", "product_type_code", "model_code", "size", "units_on_stock", "avg_daily_units_sold",
+                    "storage_amount", F.when(F.col("__reported"), F.coalesce("__own", F.lit(0))).alias("own_units")))
+
+
 def size_runs(days: DataFrame, products: DataFrame) -> DataFrame:
     """Per day and colourway: sizes listed, in stock (NULL on any gap) and in the catalogue today."""
     attrs = products.filter(F.col("model_colour_code").isNotNull()).select(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamline.config import Params
-from seamline.plans import demand, dimensions, economics, inventory, staging
+from seamline.plans import demand, dimensions, economics, inventory, settlement, staging
 from seamline.session import new_run_dir
 from seamline.sources.declared import table_files
 from seamline.sources.sinks import publish
@@ -250,6 +250,19 @@ class Workspace:
     def signed_subsidies(self) -> DataFrame:
         return economics.signed_subsidies(self.order_subsidies(), self.orders_latest())
 
+    @memo
+    def order_economics(self) -> DataFrame:
+        return self.persist("order_economics", economics.order_economics(
+            self.order_line_fact(), self.order_lines_staged(), self.orders_latest()))
+
+    @memo
+    def missing_returns(self) -> DataFrame:
+        return self.persist("missing_returns", settlement.missing_returns(self.line_outcomes(), self.settlement_lines_staged()))
+
+    @memo
+    def payouts_due(self) -> DataFrame:
+        return self.persist("payouts_due", settlement.payouts_due(self.order_payments_staged(), self.orders_latest()))
+
     # -- dimensions -------------------------------------------------------------------
 
     @memo
@@ -316,6 +329,11 @@ class Workspace:
     def monthly_turnover(self) -> DataFrame:
         return inventory.monthly_turnover(self.turnover_staged())
 
+    @memo
+    def turnover_by_cluster(self) -> DataFrame:
+        return self.persist("turnover_by_cluster", inventory.turnover_by_cluster(
+            self.monthly_turnover(), self.product_dim(), self.inventory_daily(), self.warehouse_dim()))
+
     @memo
     def size_runs(self) -> DataFrame:
         return inventory.size_runs(self.sku_days(), self.product_dim())
@@ -388,3 +406,7 @@ class Workspace:
     def stock_kpis(self) -> DataFrame:
         return demand.stock_kpis(self.availability_history())
 
+    @memo
+    def production_order(self) -> DataFrame:
+        return self.persist("production_order", demand.production_order(
+            self.restock_plan(), self.product_dim(), self.network_stock(), self.unit_costs_staged(), self.horizon()))
