@@ -29,8 +29,8 @@ OWN_SYMBOLS, LOOKED_UP = 8192, 200_000
 CLASSES, CLASS_BYTES = 1024, 3
 #: The end of a text counts as a word; no word is empty.
 END = b""
-#: Start values come from this many documents; after that, all training documents count in each iteration.
-START_DOCS, START_ITERATIONS, ITERATIONS = 4000, 8, 2
+#: All training documents count in each.
+ITERATIONS = 8
 #: For training, texts are cut into sequences of so many tokens.
 SEQUENCE, SEQUENCES_AT_ONCE = 256, 2048
 COUNTED_AT_ONCE = 300_000
@@ -228,10 +228,7 @@ def language_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     # A row's number joins the counts of its rarer words back to it.
     texts = stored(encoded(rows, words).withColumn("row", F.monotonically_increasing_id()), "symbols")
     training = texts.where(~F.col("held_out"))
-    one_in = max(1, int(counts.where(F.col("word") == F.lit(END)).agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]) // START_DOCS)
-    some = stored(training.where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0).select("symbols"), "start-symbols")
-    model = reduce(lambda m, _: baum_welch(some, m, words.share), range(START_ITERATIONS), Model.first(words.share))
-    model = reduce(lambda m, _: baum_welch(training, m, words.share), range(ITERATIONS), model)
+    model = reduce(lambda m, _: baum_welch(training, m, words.share), range(ITERATIONS), Model.first(words.share))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

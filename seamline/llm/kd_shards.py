@@ -8,6 +8,8 @@ pass over the rows returns a bounded number of cells and no task sees more than
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ CELL_BITS, TOLERANCE = 10, 0.002
 HEAVY, RETRIES = 0.02, 4
 #: Rows numbered by one task within a shard, roughly.
 SLOT_ROWS = 20_000
+#: The rows of a text with unequal metadata are spread over so many groups when they look up their common place.
+SPREAD = 32
 
 
 def keys(widest: dict[int, str], aside: dict[tuple[int, int], int]) -> Column:
@@ -70,21 +74,33 @@ def cut_nodes(rows: DataFrame, nodes: dict[int, tuple[float, float]], widest: di
     return found, aside
 
 
+def at_one_place(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Give equal texts one position: the smallest of each dimension that any of them has (null if all are)."""
+    text = ["text_hash", "size"]
+    differ = reduce(Column.__or__, (~F.min(n).eqNullSafe(F.max(n)) | (F.count(n) < F.count("*")) for n in names))
+    places = rows.groupBy(*text).agg(F.struct(*(F.min(n).alias(n) for n in names)).alias("place"), differ.alias("differ")).where("differ").drop("differ")
+    places = places.withColumn("spread", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    joined = rows.withColumn("spread", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int")).join(places, [*text, "spread"], "left")
+    return joined.select(*(c for c in rows.columns if c not in (*names, "text_hash")),
+                         *(F.when(F.col("place").isNull(), F.col(n)).otherwise(F.col(f"place.{n}")).alias(n) for n in names))
+
+
 def kd_tree_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Put every row into one of ``shards`` shards of near equal bytes.
 
     ``dimensions`` are numeric columns over ``docs``; a null value counts as the smallest. A row's size is its text's
-    UTF-8 bytes (null: none) plus one. Equal texts with equal dimensions stay together unless they outweigh
-    the shards on either side of a cut; repeated rows of one id and text always do. A row without an id is sharded like any other. An empty table
-    gives no rows. Columns: the id, size, text_crc32, shard, slot (gapless from 0 within the shard).
+    UTF-8 bytes (null: none) plus one. Equal texts stay together, whatever their dimensions, unless they outweigh the
+    shards on either side of a cut; repeated rows of one id and text always do. A row without an id is sharded like any
+    other. An empty table gives no rows. Columns: the id, size, text_crc32, shard, slot (gapless from 0 within the shard).
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     names = {f"d{i}": column.cast("double") for i, column in enumerate(dimensions.values())}
     rows = stored(docs.select(
-        F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         (F.shiftleft(F.pmod(F.xxhash64(text), F.lit(1 << TEXT_BITS)), ID_BITS) + F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << ID_BITS))).alias("tie"),
         *(column.alias(name) for name, column in names.items())), "row-sizes")
+    rows = stored(at_one_place(rows, list(names)), "placed-rows")
     ends = rows.agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"), *(f(n).alias(f"{n}_{f.__name__}") for n in names for f in (F.min, F.max))).first()
     scaled = lambda n: F.coalesce((F.col(n) - ends[f"{n}_min"]) / ((ends[f"{n}_max"] - ends[f"{n}_min"]) or 1.0), F.lit(0.0))
     if ends["rows"]:

@@ -77,15 +77,12 @@ def corpus_weights(rows: DataFrame, tokenizer_file: str) -> tuple[Weights, int]:
             seen[ids] = True
             spread += seen
             docs, tokens = docs + 1, tokens + len(ids)
-        term = np.flatnonzero(spread)
-        yield pa.record_batch({"term": pa.array(np.r_[-2, -1, term]), "n": pa.array(np.r_[docs, tokens, spread[term]])})
-
-    counts = rows.select("ids").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
-    found = dict(zip(counts["term"].tolist(), counts["n"].tolist(), strict=True))
-    docs, tokens = found.pop(-2, 0), found.pop(-1, 0)
-    spread = np.zeros(len(encoder(tokenizer_file).token_bytes), np.int64)
-    spread[list(found)] = list(found.values())
-    return Weights(docs, tokens, spread), tokens
+        yield pa.record_batch({"term": pa.array(np.arange(-2, len(spread))), "n": pa.array(np.r_[docs, tokens, spread])})
+
+    # One row for each token of the vocabulary, in order, after the numbers of documents and tokens.
+    counts = rows.select("ids").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).orderBy("term")
+    docs, tokens, *spread = [r["n"] for r in counts.collect()] or (0, 0)
+    return Weights(docs, tokens, np.array(spread, np.int64)), tokens
 
 
 def vectors(docs: list[np.ndarray], weights: Weights, directions: np.ndarray) -> np.ndarray:

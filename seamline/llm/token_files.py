@@ -27,7 +27,10 @@ from seamline.llm.tokenizing import encoder
 #: The dictionary is trained on about this many documents of at most SAMPLE_BYTES, spread by a hash of the id.
 SAMPLE_DOCS = 1000
 SAMPLE_BYTES = 65536
-DICTIONARY_BYTES = 65536
+#: A dictionary is at most this large, and a tenth of what it is trained on.
+DICTIONARY_BYTES, LEAST_DICTIONARY_BYTES = 65536, 1024
+#: With fewer documents there is nothing that they could share.
+LEAST_SAMPLES = 10
 FILE_BYTES = 256 << 20
 DOCS_AT_ONCE = 512
 
@@ -38,9 +41,10 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str) -> bytes:
     rows = (docs.where(F.octet_length("text") <= SAMPLE_BYTES)
             .where(F.pmod(F.xxhash64("id"), F.lit(one_in)) == 0).orderBy("id", "text").limit(2 * SAMPLE_DOCS).collect())
     samples = [ids for ids in encoder(tokenizer_file).encode([r["text"] for r in rows]) if ids]
-    if sum(map(len, samples)) < 10 * DICTIONARY_BYTES:
+    size = min(DICTIONARY_BYTES, sum(map(len, samples)) // 10)
+    if size < LEAST_DICTIONARY_BYTES or len(samples) < LEAST_SAMPLES:
         return b""
-    return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+    return zstandard.train_dictionary(size, samples).as_bytes()
 
 
 def dictionary_hash(dictionary: bytes) -> str:

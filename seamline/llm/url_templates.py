@@ -2,8 +2,9 @@
 
 Hand-kept rules decide the urls that they fit, and label them. All other urls are judged by what those labels say about
 their kind: the paths of a host form a tree of segments, in which variable segments become wildcards and branches whose
-labels do not differ from their siblings' are merged. A template is rejected if most of its own labelled urls are
-blocked and it has enough of them. All others are allowed: rules tell nothing about kinds of pages that they don't name.
+labels do not differ from their siblings' are merged. A template is rejected if more than half of its own labelled urls
+are blocked, after smoothing towards allowed, so that a few labels are not enough. All others are allowed: rules tell
+nothing about kinds of pages that they don't name.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ DEPTH = 4
 #: A branch stays apart if its share of blocked urls lies so many standard errors from its siblings', over at least
 #: LEAST_LABELS labelled urls.
 ERRORS, LEAST_LABELS = 2.0, 5
+#: Every template is judged as if it had so many allowed urls besides its own.
+ALLOWED_BEFORE = 5
 #: Branches with labels are merged with those without only if there are so many of them: a few named sections, such as
 #: languages, say nothing about the others.
 LEAST_BRANCHES = 5
@@ -91,7 +94,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id",
     paths = urls.groupBy("host", "shape").agg(F.count("ruled").alias("labelled"), F.count_if(F.col("ruled") == "block").alias("blocked"))
     templates = stored(path_templates(paths), "path-templates")
     own = templates.groupBy("host", "template").agg(F.sum("labelled").alias("n"), F.sum("blocked").alias("k"))
-    impure = own.select("host", "template", ((F.col("n") >= LEAST_LABELS) & (2 * F.col("k") > F.col("n"))).alias("reject"))
+    impure = own.select("host", "template", (F.col("k") / (F.col("n") + ALLOWED_BEFORE) > 0.5).alias("reject"))
     judged = templates.select("host", "shape", "template").join(impure, ["host", "template"])
     return urls.join(judged, ["host", "shape"]).select(
         F.col("id").alias(id_col), "host", "path", "rule", F.when(F.col("rule").isNull(), F.col("template")).alias("template"),

@@ -57,6 +57,14 @@ def test_many_labelled_branches_speak_for_their_siblings(spark):
     assert {r["path"]: r["verdict"] for r in rows if r["rule"] is None} == {"/bob/shop": "block", "/cleo/shop": "block", "/docs": "allow"}
 
 
+def test_a_few_blocked_labels_are_not_enough(spark):
+    """Smoothing outweighs five blocked urls of a kind, not six."""
+    urls = [f"http://{host}.test/{shop}-shop" for host, blocked in (("five", "abcde"), ("six", "abcdef")) for shop in (*("a" + x for x in blocked), "new")]
+    rules = {"five.test/a": "block", "six.test/a": "block"}
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).where("rule is null").collect()
+    assert {r["host"]: r["verdict"] for r in rows} == {"five.test": "allow", "six.test": "block"}
+
+
 def test_archives_round_trip(spark, tmp_path):
     long, other, short = "<p>é</p>" * 40, "<b>" * 50, "tiny"
     rows = [(5, "http://a/5", long), (3, "http://a/3", long), (9, None, long), (1, "http://a/1\r\nX: y", short), (2, "", short), (4, "u", None), (6, "u", ""),

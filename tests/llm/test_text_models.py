@@ -130,3 +130,14 @@ def test_shards_keep_equal_texts_together(spark):
     assert max(size.values()) - min(size.values()) < 0.05 * sum(size.values()) / 8
     heavy = zlib.crc32(prose(13, 60).encode())
     assert all(len(found) == 1 for text, found in shards.items() if text != heavy) and len(shards[heavy]) <= 3
+
+
+def test_shards_keep_equal_texts_together_whatever_their_metadata(spark):
+    """Empty, null and repeated texts with languages of their own."""
+    rows = [(i, prose(i, 20 + i % 90), i % 3) for i in range(1000, 3000)]
+    rows += [(i, ("", None, "same text", prose(5, 40))[i % 4], (None, 0, 1, 2)[i // 4 % 4]) for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang int")
+    shards = defaultdict(set)
+    for r in kd_tree_shards(docs, {"lang": F.col("lang"), "size": F.length("text")}, 8).collect():
+        shards[r["text_crc32"]].add(r["shard"])
+    assert {len(found) for found in shards.values()} == {1} and len(set.union(*shards.values())) == 8

@@ -6,10 +6,11 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from seamline.llm.packing import packed_sequences
-from seamline.llm.token_files import read_token_files, write_token_files
+from seamline.llm.token_files import read_token_files, train_dictionary, write_token_files
 from seamline.llm.tokenizing import PieceEncoder, tokenizer_path
 from tests.llm.rows import documents, prose, texts
 
@@ -50,6 +51,7 @@ def test_token_files_round_trip(spark, tmp_path, ids_of):
         want.append((start, key, len(ids), ids))
         start += len(ids)
     assert got == want
+    assert len(train_dictionary(documents(spark).select("id", F.coalesce("text", F.lit("")).alias("text")), tokenizer_path(FILE))) > 1000
     assert read_token_files(write_token_files(documents(spark, []), folder, tokenizer_path(FILE), 0), folder).count() == 0
 
 
