@@ -29,8 +29,8 @@ OWN_SYMBOLS, LOOKED_UP = 8192, 200_000
 CLASSES, CLASS_BYTES = 1024, 3
 #: The end of a text counts as a word; no word is empty.
 END = b""
-#: All training documents count in each.
-ITERATIONS = 8
+#: All training documents count in each. More don't raise the held-out score.
+ITERATIONS = 6
 #: For training, texts are cut into sequences of so many tokens.
 SEQUENCE, SEQUENCES_AT_ONCE = 256, 2048
 COUNTED_AT_ONCE = 300_000

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,10 +121,8 @@ class Tree:
         return out
 
 
-def placed(rows: DataFrame, tokenizer_file: str, weights: Weights, docs: int, shards: int) -> DataFrame:
-    """Add the column neighbourhood, which is close for documents on related subjects."""
-    shared = rows.sparkSession.sparkContext.broadcast(weights)
-
+def placed(rows: DataFrame, tokenizer_file: str, shared: Broadcast, docs: int, shards: int) -> DataFrame:
+    """Add the column neighbourhood, which is close for documents on related subjects. ``shared`` has the weights."""
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         bpe = encoder(tokenizer_file)
         directions = random_directions(len(bpe.token_bytes))
@@ -271,6 +269,6 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, end_id: int, length:
     long = lambda name: F.lit(0).cast("long").alias(name)
     schema = rows.select("id", long("start"), long("length"), F.lit(b"").alias("ids"), long("doc_tokens"),
                          long("sequence_id"), long("offset")).schema
-    rows = placed(rows, tokenizer_file, weights, rows.count(), shards)
+    rows = placed(rows, tokenizer_file, shared, rows.count(), shards)
     pieces = rows.repartitionByRange(shards, "neighbourhood", "id").sortWithinPartitions("neighbourhood", "id", "ids").mapInArrow(pack, schema)
     return pieces.withColumnRenamed("id", id_col)

@@ -44,3 +44,15 @@ def test_only_texts_with_benchmark_passages_go(spark, folder):
     clean, leaked = prose(1, 50), f"{prose(2, 50)} {PASSAGE} {prose(3, 50)}"
     rows = [(None, clean), (None, leaked), (4, clean), (4, leaked), (5, leaked)]
     assert kept(spark, corpus_pipeline.drop_benchmark_passages, rows, folder) == Counter([(None, clean), (4, clean)])
+
+
+def test_the_whole_pipeline_packs_what_is_left(spark, folder, tmp_path):
+    """Columns that the stages use themselves, a null text, and no documents at all."""
+    docs = [(i, prose(i, 80)) for i in range(1, 60, 2)] + [(100, prose(1, 80)), (101, None), (102, f"{prose(5, 80)} {PASSAGE}")]
+    for name, rows in (("some", docs), ("none", [])):
+        path = f"{tmp_path}/{name}"
+        spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, id string, size int").write.parquet(f"{path}/documents.parquet")
+        for table in ("labels", "benchmark"):
+            spark.read.parquet(f"{folder}/{table}.parquet").write.parquet(f"{path}/{table}.parquet")
+        packed = {r["doc_id"] for r in corpus_pipeline.run(spark, path).collect()}
+        assert packed - {101} == ({i for i, _ in docs} - {100, 101, 102} if rows else set())
