@@ -21,8 +21,18 @@ from seamline.llm.simhash import near_duplicates
 ROW = "row_of_stage"
 
 
+def release_finished(spark: SparkSession) -> None:
+    """Remove what the stages before have left.
+
+    Spark deletes the shuffle files and broadcasts of finished jobs once the driver's garbage collection finds that
+    nothing refers to them, which may otherwise take until the disks are full.
+    """
+    spark._jvm.System.gc()
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """The documents with a number for each row, stored so that it stays the same whenever they are read."""
+    release_finished(docs.sparkSession)
     return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
 
 
@@ -67,6 +77,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Fill training sequences with the documents that are left."""
+    release_finished(spark)
     return sequences_of(docs)
 
 
@@ -80,6 +91,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The packed sequences of the table ``documents``.
+
+    Every row is judged by its own text, whether it has an id of its own, a repeated one or none. Null texts count as
+    empty. Of equal or near texts the row with the smallest id stays. An empty table gives no sequences.
+    """
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
