@@ -27,6 +27,8 @@ SHARD_TOKENS = 8 << 20
 #: BM25's usual term saturation and length normalisation.
 K1, B = 1.2, 0.75
 DOCS_AT_ONCE = 512
+#: So many neighbours are sorted first.
+BEST_AT_ONCE = 64
 #: Length of the projected vectors, and about how many of them the tree is made from.
 DIMENSIONS, SAMPLE_DOCS = 64, 20_000
 #: A node of the tree with fewer sampled documents is not halved.
@@ -157,12 +159,27 @@ class Index:
         self.owner, self.weight, self.docs = owner[order], weight[order].astype(float), len(docs)
         self.start = np.searchsorted(term[order], np.arange(len(weights.rarity) + 1))
 
-    def scores(self, doc: int) -> np.ndarray:
+    def related(self, doc: int, unused: np.ndarray) -> Iterator[int]:
+        """The unused documents that share a useful term with ``doc``, the closest first."""
         terms = self.of_doc[doc]
         lists = [slice(low, high) for low, high in zip(self.start[terms].tolist(), self.start[terms + 1].tolist(), strict=True)]
         if not lists:
-            return np.zeros(self.docs)
-        return np.bincount(np.concatenate([self.owner[i] for i in lists]), np.concatenate([self.weight[i] for i in lists]), self.docs)
+            return
+        owner, weight = np.concatenate([self.owner[i] for i in lists]), np.concatenate([self.weight[i] for i in lists])
+        if len(owner) < self.docs:  # short lists need no pass over all documents
+            found, at = np.unique(owner, return_inverse=True)
+            scores = np.bincount(at, weight)
+        else:
+            scores = np.bincount(owner, weight, self.docs)
+            found = np.flatnonzero(scores)
+            scores = scores[found]
+        some = BEST_AT_ONCE
+        found, scores = found[unused[found]], scores[unused[found]]
+        while len(found):
+            # Few are needed as a rule; the rest stays unsorted until then.
+            best = np.argpartition(-scores, some)[:some] if some < len(found) else np.arange(len(found))
+            yield from found[best[np.lexsort((found[best], -scores[best]))]].tolist()
+            found, scores, some = np.delete(found, best), np.delete(scores, best), some * 4
 
 
 class Sequences:
@@ -208,21 +225,21 @@ class Sequences:
 
 def fill(sequences: Sequences, keys: list, docs: list[np.ndarray], weights: Weights) -> None:
     """Add every document of a shard once, each seed followed by its closest unused neighbours."""
-    index, unused, seed = Index(docs, weights), np.ones(len(docs), bool), 0
-    while True:
+    index, unused, seed, first = Index(docs, weights), np.ones(len(docs), bool), 0, 0
+    while seed < len(docs):
         unused[seed] = False
         sequences.add(keys[seed], docs[seed])
-        scores = np.where(unused, index.scores(seed), -1)
-        while True:
-            best = int(scores.argmax())
-            if scores[best] < 0:
-                return
-            # Unrelated documents start anew; one that is cut at the end leaves its rest as the next seed.
-            if not scores[best] or len(docs[best]) >= sequences.room:
+        for best in index.related(seed, unused):
+            # One that is cut at the end leaves its rest as the next seed.
+            if len(docs[best]) >= sequences.room:
                 seed = best
                 break
-            unused[best], scores[best] = False, -1
+            unused[best] = False
             sequences.add(keys[best], docs[best])
+        else:  # nothing related is left: start anew with the first unused document
+            while first < len(docs) and not unused[first]:
+                first += 1
+            seed = first
 
 
 def packed_sequences(docs: DataFrame, tokenizer_file: str, end_id: int, length: int = 2048, id_col: str = "doc_id",

@@ -1,6 +1,7 @@
 """Token files and packing give back exactly what the tokenizer gives."""
 
 import os
+import time
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from seamline.llm.packing import packed_sequences
+from seamline.llm.packing import Index, Sequences, Weights, fill, packed_sequences
 from seamline.llm.token_files import read_token_files, train_dictionary, write_token_files
 from seamline.llm.tokenizing import PieceEncoder, tokenizer_path
 from tests.llm.rows import documents, prose, texts
@@ -96,3 +97,38 @@ def test_packing_finds_a_related_document_anywhere_in_the_corpus(spark):
     order = list(dict.fromkeys(p["doc_id"] for p in pieces))
     follow = {frozenset(pair) for pair in zip(order, order[1:])}
     assert sum(frozenset((i, i + pairs)) in follow for i in range(pairs)) > 0.9 * pairs
+
+
+def test_short_documents_take_time_in_proportion():
+    """Texts without a useful term, and texts of one rare term each: ten times as many take about ten times as long."""
+    def seconds(docs: int) -> float:
+        spread = np.r_[docs, np.ones(docs)]
+        ids = [np.array([0] if i % 2 else [i + 1, 0]) for i in range(docs)]
+        sequences = Sequences(2048, 0)
+        start = time.perf_counter()
+        fill(sequences, list(range(docs)), ids, Weights(docs, 2 * docs, spread))
+        sequences.finish()
+        assert sorted({row[0] for row in sequences.rows}) == list(range(docs))
+        return time.perf_counter() - start
+
+    seconds(1000)
+    assert seconds(100_000) < 40 * seconds(10_000)
+
+
+def test_neighbours_come_in_the_order_of_their_scores():
+    """Against BM25 summed term by term."""
+    pick = np.random.default_rng(3)
+    docs = [pick.choice(60, pick.integers(1, 30), p=np.arange(60, 0, -1) / 1830) for _ in range(300)]
+    spread = np.bincount(np.concatenate([np.unique(d) for d in docs]), minlength=60)
+    weights = Weights(len(docs), sum(map(len, docs)), spread)
+    index, unused = Index(docs, weights), pick.random(len(docs)) < 0.7
+
+    def score(seed, doc):
+        size = 1.2 * (0.25 + 0.75 * len(docs[doc]) / weights.mean_size)
+        return sum(float(weights.rarity[t]) * 2.2 * n / (n + size) for t in set(docs[seed].tolist()) if (n := int((docs[doc] == t).sum())))
+
+    for seed in range(20):
+        found = list(index.related(seed, unused))
+        scores = [score(seed, doc) for doc in found]
+        assert set(found) == {d for d in np.flatnonzero(unused).tolist() if score(seed, d) > 0}
+        assert all(a > b - 1e-5 for a, b in zip(scores, scores[1:]))
