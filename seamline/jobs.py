@@ -261,6 +261,14 @@ def order_economics(spark: SparkSession, source_dir: str) -> DataFrame:
                  "fee_type string, orders bigint, fee_amount decimal(28,2)")
 
 
+def margin_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's sales, fees and margin after failed sales changed from load to load."""
+    return shape(_ws(spark, source_dir).margin_restatement(),
+                 "known_on date, month date, units_delivered bigint, units_lost bigint, revenue decimal(28,2), "
+                 "fee_total decimal(28,2), cogs decimal(28,2), contribution_margin decimal(28,2), "
+                 "margin_change decimal(28,2)")
+
+
 def missing_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Claims list: refused or returned goods that neither came back nor were compensated."""
     return shape(_ws(spark, source_dir).missing_returns(),

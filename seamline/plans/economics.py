@@ -317,10 +317,14 @@ def before_returns(amount: str):
     return F.when(ordered == 0, F.lit(0)).otherwise(F.col(amount).cast(MONEY) * taken / ordered).cast("decimal(28,10)")
 
 
+def real_sales(lines: DataFrame) -> DataFrame:
+    """Received, kept, non-test lines."""
+    return lines.filter((F.col("is_test_order") == F.lit(False)) & is_sale())
+
+
 def daily_sales(fact: DataFrame) -> DataFrame:
-    """Received, kept, non-test lines per delivered date and SKU."""
-    sales = fact.filter((F.col("is_test_order") == F.lit(False)) & is_sale())
-    return sales.groupBy("delivered_date", "sku").agg(
+    """Real sales per delivered date and SKU."""
+    return real_sales(fact).groupBy("delivered_date", "sku").agg(
         F.countDistinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("units_ordered").cast("bigint").alias("units_ordered"),
@@ -404,15 +408,14 @@ def kept_instead_labels(fact: DataFrame, products: DataFrame) -> DataFrame:
     return x.select("order_id", "line_index", "sku", label.alias("kept_instead"))
 
 
-def loss_rows(fact: DataFrame, labels: DataFrame, params: Params = Params()) -> DataFrame:
-    """Refused and returned units as rows dated by their own events.
+def loss_events(lines: DataFrame, params: Params = Params(), carried: Sequence[str] = ()) -> DataFrame:
+    """Refused and returned units of single lines, dated by their own events; ``carried`` columns stay.
 
     Each line yields up to two rows through one ``explode`` of conditional
     structs; fees ride on the unredeemed row when both exist, and only for
     lines that are not also a sale.
     """
-    lines = fact.filter(not_test() & ((F.col("units_rejected") + F.col("units_returned")) > 0)) \
-        .join(labels.select("order_id", "line_index", "kept_instead"), ["order_id", "line_index"], "left")
+    lines = lines.filter(not_test() & ((F.col("units_rejected") + F.col("units_returned")) > 0))
     fallback = business_date("status_updated_at", params.business_utc_offset_hours)
     has_rej = F.col("units_rejected") > 0
     has_ret = F.col("units_returned") > 0
@@ -437,9 +440,14 @@ def loss_rows(fact: DataFrame, labels: DataFrame, params: Params = Params()) ->
         F.lit(None).cast("string").alias("kept_instead"),
         F.when(has_rej, zero).otherwise(fee_total).alias("fee_total"),
         F.when(has_rej, zero).otherwise(fee_boost).alias("fee_boost"))
-    rows = lines.select("order_id", "sku", F.explode(F.array_compact(F.array(
-        F.when(has_rej, unredeemed), F.when(has_ret, returned)))).alias("r")).select("order_id", "sku", "r.*")
-    return rows.groupBy("event_date", "sku", "outcome", "loss_reason", "kept_instead").agg(
+    return lines.select("order_id", "sku", *carried, F.explode(F.array_compact(F.array(
+        F.when(has_rej, unredeemed), F.when(has_ret, returned)))).alias("r")).select("order_id", "sku", *carried, "r.*")
+
+
+def loss_rows(fact: DataFrame, labels: DataFrame, params: Params = Params()) -> DataFrame:
+    """Refused and returned units per event date, SKU and reason."""
+    labelled = fact.join(labels.select("order_id", "line_index", "kept_instead"), ["order_id", "line_index"], "left")
+    return loss_events(labelled, params).groupBy("event_date", "sku", "outcome", "loss_reason", "kept_instead").agg(
         F.countDistinct("order_id").alias("orders"),
         F.sum("units_lost").cast("bigint").alias("units_lost"),
         F.sum("units_lost_defect").cast("bigint").alias("units_lost_defect"),

@@ -294,8 +294,12 @@ COST_COMPONENTS = ["cost_materials", "cost_manufacturing", "cost_print", "cost_l
 
 def unit_costs_staged(cogs_by_sku: DataFrame) -> DataFrame:
     """Cost versions of the newest cost file; a bad cost value fails the job."""
-    newest = latest_file(cogs_by_sku.withColumn("__loaded", _loaded_at()), "__loaded", "_SOURCE_FILE")
-    return newest.select(
+    return typed_unit_costs(latest_file(cogs_by_sku.withColumn("__loaded", _loaded_at()), "__loaded", "_SOURCE_FILE"))
+
+
+def typed_unit_costs(rows: DataFrame, *carried: str) -> DataFrame:
+    return rows.select(
+        *carried,
         F.col("SKU").alias("sku"),
         strict_date("VALID_FROM").alias("valid_from"),
         strict_date("VALID_TO").alias("valid_to"),
@@ -304,7 +308,7 @@ def unit_costs_staged(cogs_by_sku: DataFrame) -> DataFrame:
         blank_to_null("COST_BASIS").alias("cost_basis"),
         strict_bool("IS_ESTIMATE").alias("is_estimate"),
         strict_bool("HAS_COST_BREAKDOWN").alias("has_cost_breakdown"),
-        F.col("__loaded").alias("loaded_at"),
+        _loaded_at().alias("loaded_at"),
     )
 
 

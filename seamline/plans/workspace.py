@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamline.config import Params
-from seamline.plans import demand, dimensions, economics, inventory, settlement, staging
+from seamline.plans import demand, dimensions, economics, inventory, restatement, settlement, staging
 from seamline.session import new_run_dir
 from seamline.sources.declared import table_files
 from seamline.sources.sinks import publish
@@ -255,6 +255,16 @@ class Workspace:
         return self.persist("order_economics", economics.order_economics(
             self.order_line_fact(), self.order_lines_staged(), self.orders_latest()))
 
+    @memo
+    def margin_restatement(self) -> DataFrame:
+        orders, costs = self.raw("orders_stats"), self.raw("cogs_by_sku")
+        loads = self.of_orders(restatement.orders_by_load(orders), self.raw("business_orders"))
+        lines = restatement.known_lines(
+            loads.order_lines_staged(), loads.orders_latest(), loads.line_event_rollup(), loads.order_fee_pivot(),
+            restatement.order_periods(orders), restatement.cost_periods(costs), self.params)
+        changes = self.persist("margin_changes", restatement.monthly_changes(lines, self.params))
+        return restatement.margin_restatement(changes, restatement.load_dates(orders, costs))
+
     @memo
     def missing_returns(self) -> DataFrame:
         return self.persist("missing_returns", settlement.missing_returns(self.line_outcomes(), self.settlement_lines_staged()))
