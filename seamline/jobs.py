@@ -672,6 +672,17 @@ def velocity_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
                  "predicted_units double, poisson_deviance double, mae double")
 
 
+def velocity_tuning(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Half-lives and prior weights of the estimator scored on the backtest's cut-offs, the best pair marked."""
+    from seamline.plans.backtest import default_cutoffs
+    from seamline.plans.tuning import velocity_tuning as tuning
+    ws = _ws(spark, source_dir)
+    days = ws.sku_days()
+    latest = days.agg(F.max("latest_snapshot_date")).first()[0]
+    return shape(tuning(days, ws.product_dim(), default_cutoffs(latest), params=ws.params),
+                 "half_life_days int, prior_units int, scored_rows bigint, deviance double, mae double, is_best boolean")
+
+
 def calendar_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day dimension from the first order date to two months past the as-of date."""
     return shape(_ws(spark, source_dir).calendar(),

@@ -35,6 +35,12 @@ def days_known_at(days: DataFrame, cutoff: dt.date) -> DataFrame:
         (F.col("date_day") == F.date_add(c, 1)).alias("is_latest_day"))
 
 
+def deviance_term(y, mu):
+    """Half of one prediction's Poisson deviance."""
+    mu = F.greatest(mu, F.lit(1e-9))
+    return F.when(y > 0, y * F.log(y / mu)).otherwise(F.lit(0.0)) - (y - mu)
+
+
 def score_cutoff(days: DataFrame, products: DataFrame, cutoff: dt.date, horizon: int,
                  params: Params = Params()) -> DataFrame:
     known = days_known_at(days, cutoff)
@@ -57,12 +63,10 @@ def score_cutoff(days: DataFrame, products: DataFrame, cutoff: dt.date, horizon:
         F.struct(F.lit("shrunk_velocity").alias("method"), F.col("shrunk").alias("rate")),
         F.struct(F.lit("raw_180_day_rate").alias("method"), F.coalesce(F.col("raw_180"), F.lit(0.0)).alias("rate"))
     )).alias("m")).select("sku", "days", "y", "m.method", (F.col("m.rate") * F.col("days")).alias("mu"))
-    mu = F.greatest(F.col("mu"), F.lit(1e-9))
-    term = F.when(F.col("y") > 0, F.col("y") * F.log(F.col("y") / mu)).otherwise(F.lit(0.0)) - (F.col("y") - mu)
     return scored.filter(F.col("mu").isNotNull()).groupBy("method").agg(
         F.count(F.lit(1)).alias("skus"), F.sum("days").cast("bigint").alias("in_stock_days"),
         F.sum("y").cast("bigint").alias("units"), F.sum("mu").alias("predicted_units"),
-        (F.lit(2.0) * F.sum(term)).alias("poisson_deviance"),
+        (F.lit(2.0) * F.sum(deviance_term(F.col("y"), F.col("mu")))).alias("poisson_deviance"),
         F.avg(F.abs(F.col("y") - F.col("mu"))).alias("mae"),
     ).select(c.alias("cutoff"), "*")
 
