@@ -141,7 +141,8 @@ def placed(rows: DataFrame, tokenizer_file: str, shared: Broadcast, docs: int, s
         for part, found in project(batches):
             yield part.append_column("neighbourhood", pa.array(tree.value.places(found)))
 
-    some = rows.where(F.pmod(F.xxhash64("ids"), F.lit(max(1, docs // SAMPLE_DOCS))) == 0) if shards > 1 else rows.limit(0)
+    # Rows are sampled, not texts: all copies of a text together may be any number.
+    some = rows.sample(min(1.0, SAMPLE_DOCS / max(docs, 1)), seed=7) if shards > 1 else rows.limit(0)
     sample = [np.frombuffer(r["vector"], "<f4") for r in some.select("ids").mapInArrow(sampled, "vector binary").toLocalIterator()]
     tree = rows.sparkSession.sparkContext.broadcast(Tree(np.array(sample, "<f4").reshape(-1, DIMENSIONS), (4 * shards).bit_length()))
     return rows.mapInArrow(place, rows.withColumn("neighbourhood", F.lit(0.0)).schema)
