@@ -66,7 +66,7 @@ class Weights:
         owner, term = np.divmod(key, len(self.rarity))
         weight = self.rarity[term] * (tf * (K1 + 1) / (tf + K1 * (1 - B + B * (sizes / self.mean_size)[owner])))
         useful = weight > 0
-        return owner[useful], term[useful], weight[useful].astype("<f4")
+        return owner[useful].astype("<i4"), term[useful].astype("<i4"), weight[useful].astype("<f4")
 
 
 def corpus_weights(rows: DataFrame, tokenizer_file: str) -> tuple[Weights, int]:
@@ -153,11 +153,12 @@ class Index:
 
     def __init__(self, docs: list[np.ndarray], weights: Weights) -> None:
         parts = [(at, weights.of(docs[at:at + DOCS_AT_ONCE])) for at in range(0, len(docs), DOCS_AT_ONCE)]
-        owner = np.concatenate([part[0] + at for at, part in parts])
+        owner = np.concatenate([part[0] + np.int32(at) for at, part in parts])
         term, weight = (np.concatenate([part[i] for _, part in parts]) for i in (1, 2))
+        del parts
         self.of_doc = np.split(term, np.searchsorted(owner, np.arange(1, len(docs))))
         order = np.argsort(term, kind="stable")
-        self.owner, self.weight, self.docs = owner[order], weight[order].astype(float), len(docs)
+        self.owner, self.weight, self.docs = owner[order], weight[order], len(docs)
         self.start = np.searchsorted(term[order], np.arange(len(weights.rarity) + 1))
 
     def related(self, doc: int, unused: np.ndarray) -> Iterator[int]:
