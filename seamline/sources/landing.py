@@ -46,7 +46,7 @@ LEDGER_SCHEMA = ("table_name string, source_file string, rows_landed bigint, loa
 LANDED = ["table_name", "source_file", "rows_landed"]
 #: So many files are opened together; their paths are all that the driver holds of them.
 FILES_AT_ONCE = 2000
-ROWS_AT_ONCE = 10_000
+ROWS_AT_ONCE = 1_000
 DELIMITERS = (",", ";")
 BYTE_ORDER_MARK = "\ufeff"
 COLUMNS_KEY = "__columns__"

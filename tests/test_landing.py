@@ -6,12 +6,14 @@ import json
 import os
 import random
 import tempfile
+import tracemalloc
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from seamline.sources import landing as landing_module
-from seamline.sources.landing import land_new_files, read_raw_table, reload_raw_tables, table_name_col
+from seamline.sources.landing import land_new_files, parse_lines, read_raw_table, reload_raw_tables, table_name_col
 from seamline.streaming.landing_stream import land_stream, landed_files
 
 
@@ -198,3 +200,17 @@ def test_the_stream_splits_a_large_file_and_replays_nothing(spark):
     # a lost checkpoint gives the stream every file again
     land_stream(spark, landing, raw, tempfile.mkdtemp(prefix="seamline-stream-ckpt-"))
     assert read_raw_table(spark, raw, "ORDERS_STATS").count() == 2000
+
+
+def test_parsing_holds_few_of_a_files_long_lines():
+    def batches():
+        line = json.dumps({"id": 1, "items": "x" * 5000})
+        for _ in range(20):
+            yield pd.DataFrame({"path": "a.jsonl", "block": 0, "value": [line] * 500})
+
+    tracemalloc.start()
+    try:
+        assert sum(len(part) for part in parse_lines(batches(), {})) == 10_000
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
