@@ -49,3 +49,11 @@ def test_no_generated_method_is_too_large_for_the_jvm_to_compile(spark, fixed_pl
     debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
     stages = debug.codegenStringSeq(plan)
     assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) < 8000
+
+
+def test_lines_are_sorted_once_and_passed_twice(spark):
+    """One window finds totals and anchor, one the sum of the other shares; each further one copies every line again."""
+    lines = spark.createDataFrame([("a", 0, 1, 1, 1)], "order_id string, line_index int, price int, units int, fee int")
+    plan = allocate_pro_rata(lines, "order_id", [F.col("price"), F.col("units")], [F.col("price").desc(), F.col("line_index")], ["fee"])
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(line.lstrip(" :+-").startswith("Window ") for line in text.splitlines()) == 2
