@@ -227,3 +227,11 @@ def test_all_rows_are_numbered_in_order(spark):
     assert sorted(r["place"] for r in found.collect()) == list(range(1, 3002))
     assert "Window" not in found._jdf.queryExecution().executedPlan().toString()
     assert numbered(margins.limit(0), [F.col("sku")], "place", stored).count() == 0
+
+
+def test_what_was_kept_is_counted_for_partly_kept_orders_only(spark, capsys):
+    fact = frame(spark, "order_id string, line_index int, sku string, units_rejected bigint, units_delivered bigint, delivered_date date, "
+                        "is_test_order boolean, is_order_partly_kept boolean", [])
+    economics.kept_instead_labels(fact, frame(spark, "sku string, model_code string, size string", [])).explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line and "delivered_date" in line]
+    assert filters and all("is_order_partly_kept" in line for line in filters)
