@@ -207,8 +207,10 @@ def refresh_order_line_fact(ws, store: FactStore, run_time: dt.datetime) -> dict
     ids = ws.persist(f"restated/{uuid.uuid4().hex}", changed.union(exported.select("ID")).distinct())
 
     restated = ws.of_orders(orders.rows_of(ids, exported), feed.rows_of(ids, pulled))
-    fresh = restated.order_line_fact().withColumn("order_month", order_month())
-    months, kept = distinct_months(fresh), None
+    # Lines have the date of their order, so the orders tell the months, and the lines are written once, to the store.
+    with_lines = restated.orders_latest().join(restated.order_lines_staged(), "order_id", "left_semi")
+    months, kept = distinct_months(with_lines.select(order_month().alias("order_month"))), None
+    fresh = restated.order_line_fact_fresh().withColumn("order_month", order_month())
     if stored is not None:
         months |= distinct_months(stored.select("order_id", order_month().alias("order_month")).join(ids, "order_id", "left_semi"))
         kept = store.read_months(months)

@@ -95,3 +95,13 @@ def test_a_refresh_needs_the_new_loads_only(spark, data_dir):
         if cut == loads[-2]:
             assert len(summary["months_rewritten"]) < summary["partitions"]
     assert rows(store.read()) == rows(batch(spark, sample, None).order_line_fact_fresh())
+
+
+def test_restated_lines_are_stored_once(spark, sample, monkeypatch):
+    stored, persist = [], Workspace.persist
+    monkeypatch.setattr(Workspace, "persist", lambda ws, name, *rest: stored.append(name) or persist(ws, name, *rest))
+    store = FactStore(spark, tempfile.mkdtemp(prefix="seamline-fact-"))
+    ws = batch(spark, sample, None)
+    refresh_order_line_fact(ws, store, dt.datetime(2025, 10, 2))
+    assert "order_lines_staged" in stored and "order_line_fact" not in stored
+    assert rows(store.read()) == rows(ws.order_line_fact_fresh())
